@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import cdc, posts, subscribers, subscriptions, temporal
+from tidings.session import materialize
 from tidings.operators.cdc import POST_FIELDS
 from tidings.sources.feeds import POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, distinct_seq, read_feed
 
@@ -37,12 +38,17 @@ class Enrichment:
     """Lazily built stages of the enrichment job over three raw feed DataFrames."""
 
     def __init__(self, post_raw: DataFrame, subscription_raw: DataFrame, subscriber_raw: DataFrame,
-                 n: int = 4, bucket_seconds: int = 60):
+                 n: int = 4, bucket_seconds: int = 60, staged: bool = True):
         self.post_raw = post_raw
         self.subscription_raw = subscription_raw
         self.subscriber_raw = subscriber_raw
         self.n = n
         self.bucket_seconds = bucket_seconds
+        self.staged = staged
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Materialise a stage that several later steps read (see ``session.materialize``)."""
+        return materialize(df) if self.staged else df
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, n: int = 4, bucket_seconds: int = 60) -> "Enrichment":
@@ -56,12 +62,12 @@ class Enrichment:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return cdc.typed_changes(self.post_decoded)
+        return self._stage(cdc.typed_changes(self.post_decoded))
 
     @cached_property
     def versions(self) -> DataFrame:
         """Post versions with the arrival time of their change (``ts``)."""
-        return posts.post_versions(self.changes, bucket_seconds=self.bucket_seconds, keep_ts=True)
+        return self._stage(posts.post_versions(self.changes, bucket_seconds=self.bucket_seconds, keep_ts=True))
 
     @cached_property
     def published(self) -> DataFrame:
@@ -78,11 +84,11 @@ class Enrichment:
 
     @cached_property
     def subscription_events(self) -> DataFrame:
-        return subscriptions.accepted_events(self.subscription_decoded)
+        return self._stage(subscriptions.accepted_events(self.subscription_decoded))
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return subscriptions.membership_intervals(self.subscription_events, self.bucket_seconds)
+        return self._stage(subscriptions.membership_intervals(self.subscription_events, self.bucket_seconds))
 
     # -- subscribers ---------------------------------------------------------
     @cached_property
@@ -91,7 +97,7 @@ class Enrichment:
 
     @cached_property
     def profile_changes(self) -> DataFrame:
-        return subscribers.accepted_changes(self.subscriber_decoded)
+        return self._stage(subscribers.accepted_changes(self.subscriber_decoded))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -107,8 +113,8 @@ class Enrichment:
     def fanned_out(self) -> DataFrame:
         """(version, list entry) pairs: seq, ts, sub_key, subscriber_id,
         subscription_category, valid_from, position."""
-        return temporal.fan_out(self.deliverable_versions.select("seq", "ts", "category"), self.intervals,
-                                self.bucket_seconds)
+        return self._stage(temporal.fan_out(self.deliverable_versions.select("seq", "ts", "category"),
+                                            self.intervals, self.bucket_seconds))
 
     @cached_property
     def with_profiles(self) -> DataFrame:
@@ -126,8 +132,8 @@ class Enrichment:
     @cached_property
     def routed(self) -> DataFrame:
         """Matched rows with ``raw_partition`` and ``out_partition`` (null when unroutable)."""
-        return (self.matched.withColumnRenamed("partition", "raw_partition")
-                .withColumn("out_partition", routed_partition(F.col("raw_partition"), self.n)))
+        return self._stage(self.matched.withColumnRenamed("partition", "raw_partition")
+                           .withColumn("out_partition", routed_partition(F.col("raw_partition"), self.n)))
 
     @cached_property
     def deliveries(self) -> DataFrame:

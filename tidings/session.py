@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -116,3 +116,14 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     jpath = jvm.org.apache.hadoop.fs.Path(uri)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used between the stages of long jobs: later stages plan against a small leaf
+    instead of the whole lineage, read the stage once instead of recomputing it
+    for every consumer, and survive lost executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
