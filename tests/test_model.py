@@ -6,7 +6,7 @@ import pytest
 
 import model
 from tidings.plans.core import audience_lists
-from tidings.plans.enrich import Enrichment
+from tidings.plans.enrich import DELIVERY_COLUMNS, Enrichment
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_lists_and_audiences(job, expected):
 
 
 def test_deliveries(job, expected):
-    _same(job.deliveries.collect(), expected["deliveries"])
+    _same(job.deliveries.select(*DELIVERY_COLUMNS).collect(), expected["deliveries"])
 
 
 def test_rejects(job, expected):

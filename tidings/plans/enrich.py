@@ -137,12 +137,13 @@ class Enrichment:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        """The job's output rows (``DELIVERY_COLUMNS``); ``partition`` is the routed one."""
+        """The job's output rows (``DELIVERY_COLUMNS``, then the version's arrival ``ts``);
+        ``partition`` is the routed one."""
         ok = self.routed.where(F.col("out_partition").isNotNull())
-        post = self.deliverable_versions.select("seq", "id", *POST_FIELDS)
+        post = self.deliverable_versions.select("seq", "ts", "id", *POST_FIELDS)
         joined = ok.join(post, "seq", "inner")
         return joined.select(*[F.col("out_partition").alias("partition") if c == "partition" else F.col(c)
-                               for c in DELIVERY_COLUMNS])
+                               for c in DELIVERY_COLUMNS], "ts")
 
     # -- quarantine ----------------------------------------------------------
     @cached_property
