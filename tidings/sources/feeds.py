@@ -49,13 +49,27 @@ def scan_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same feed read as a stream of files landing in ``path``."""
+    """The same feed read as a stream, from the earliest file on.
+
+    ``path`` is a folder where the feed's Parquet files land, or a single table
+    file (then its folder is watched for files of that name).
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def key_text(col: str = "key"):
     """The record key as UTF-8 text, exactly as sent (no trimming or case folding)."""
     return F.col(col).cast("string")
