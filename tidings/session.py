@@ -118,12 +118,16 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and continue from it.
 
     Used between the stages of long jobs: later stages plan against a small leaf
     instead of the whole lineage, read the stage once instead of recomputing it
-    for every consumer, and survive lost executors.
+    for every consumer, prune its columns and see its real size, and survive lost
+    executors because the table sits on shared storage. (``Dataset.checkpoint``
+    would compute the stage twice, once to count and once to save it.)
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"stages/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
