@@ -21,12 +21,15 @@ EARLIEST_BUCKET = -(1 << 62)
 
 
 def post_versions(changes: DataFrame, state: DataFrame | None = None, bucket_seconds: int = 60,
-                  keep_ts: bool = False) -> DataFrame:
+                  keep_ts: bool = False, dedupe: bool = False) -> DataFrame:
     """The merged post after every change: seq, id, version and the five fields.
 
-    ``changes`` are de-duplicated typed changes (seq, ts, id, fields). ``state`` is
-    an optional stored ``merge_posts`` table that the changes continue from; its
-    rows seed the fields and the version count and are not output themselves.
+    ``changes`` are typed changes (seq, ts, id, fields). With ``dedupe`` they may
+    still hold replayed copies (identical rows with the same seq); these are
+    dropped inside the same shuffle that the ordered scan needs, instead of in a
+    shuffle of their own. ``state`` is an optional stored ``merge_posts`` table
+    that the changes continue from; its rows seed the fields and the version
+    count and are not output themselves.
     """
     rows = changes.select("seq", "ts", "id", *POST_FIELDS, F.lit(1).alias("__w"), F.lit(False).alias("__state"))
     if state is not None:
@@ -38,12 +41,20 @@ def post_versions(changes: DataFrame, state: DataFrame | None = None, bucket_sec
         rows.withColumnsRenamed({f: f"__raw_{f}" for f in POST_FIELDS}),
         ["id"], ["seq"], "__bucket",
         fills={f: F.col(f"__raw_{f}") for f in POST_FIELDS},
-        sums={"version": F.col("__w")})
+        sums={"version": F.col("__w")}, dedupe=dedupe)
     out = merged.where(~F.col("__state")).withColumn("version", F.col("version").cast("int"))
     cols = VERSION_COLUMNS + (["ts"] if keep_ts else [])
     return out.select(*cols)
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """``merge_posts`` from the versions table: the last version of every id."""
+    last = versions.groupBy("id").agg(F.max_by(F.struct(F.col("seq"), F.col("version"), *POST_FIELDS),
+                                               F.col("seq")).alias("v"))
+    return last.select("id", F.col("v.seq").alias("last_seq"), F.col("v.version").alias("versions"),
+                       *[F.col(f"v.{f}").alias(f) for f in POST_FIELDS])
+
+
 def merge_posts(changes: DataFrame) -> DataFrame:
     """Current state of every post: id, last_seq, versions and the five fields.
 

@@ -9,9 +9,9 @@ category may hold a large share of a feed.
 ``carry_forward`` is a segmented scan. Rows are cut into (key, bucket) segments,
 where ``bucket`` is any column that never decreases along the order (a time
 bucket of the arrival time). Each segment is scanned with a window of its own;
-the last values and totals of each segment are then scanned per key (one small
-row per segment) and joined back as the carry-in. No task holds more than one
-segment, and the data is shuffled once, by (key, bucket).
+the last values and totals of each segment (aggregated partially, one small row
+per segment) are then scanned per key and joined back as the carry-in. No task
+holds more than one segment, and the rows are shuffled once, by (key, bucket).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
                   fills: Mapping[str, Column] | None = None,
                   sums: Mapping[str, Column] | None = None,
-                  inclusive: bool = True) -> DataFrame:
+                  inclusive: bool = True, dedupe: bool = False) -> DataFrame:
     """Add running columns along ``order`` within each key.
 
     ``fills``: name -> expression. The new column holds the expression's last
@@ -39,12 +39,15 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     ``sums``: name -> numeric expression. The new column holds its running sum
     (inclusive or exclusive, as above; 0 when nothing precedes).
 
-    ``order`` must be unique within a key and ``bucket`` must not decrease along it.
-    Keys must be non-null.
+    ``order`` must be unique within a key (up to identical copies when ``dedupe``
+    is set, which drops them inside the scan's own shuffle) and ``bucket`` must not
+    decrease along it. Keys must be non-null. ``df`` is read twice, once for the
+    rows and once for the segment summaries, so pass a stored table or a cheap plan.
     """
     fills = dict(fills or {})
     sums = dict(sums or {})
     keys = list(keys)
+    order = list(order)
     seg = keys + [bucket]
     order_cols = [F.col(c) for c in order]
     order_key = F.struct(*order_cols)
@@ -57,25 +60,21 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     for name, expr in sums.items():
         base = base.withColumn(sum_tmp[name], F.coalesce(expr.cast("long"), F.lit(0)))
 
-    w_seg = Window.partitionBy(*seg).orderBy(*order_cols)
-    upto = w_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
-
-    local = base.withColumn("__is_last", F.lead(F.lit(1)).over(w_seg).isNull())
-    for name, tmp in fill_tmp.items():
-        local = local.withColumn(f"{tmp}_in", F.last(tmp, ignorenulls=True).over(upto))
-        if not inclusive:
-            local = local.withColumn(f"{tmp}_ex", F.last(tmp, ignorenulls=True).over(before))
-    for name, tmp in sum_tmp.items():
-        local = local.withColumn(f"{tmp}_in", F.sum(tmp).over(upto))
-
-    # One row per segment: its last values and totals, then an exclusive scan over
-    # the key's segments gives what flows into each segment from earlier ones.
-    seg_rows = local.where("__is_last").select(
-        *seg,
-        *[F.col(f"{tmp}_in").alias(f"{tmp}_seg") for tmp in fill_tmp.values()],
-        *[F.col(f"{tmp}_in").alias(f"{tmp}_seg") for tmp in sum_tmp.values()],
-    )
+    # Segment summaries straight from the input: the last value of each fill by a
+    # partial max_by, and the totals of each sum over distinct rows (narrow columns).
+    seg_parts = []
+    if fill_tmp:
+        seg_parts.append(base.groupBy(*seg).agg(*[
+            F.max_by(F.col(tmp), F.when(F.col(tmp).isNotNull(), order_key)).alias(f"{tmp}_seg")
+            for tmp in fill_tmp.values()]))
+    if sum_tmp:
+        narrow = base.select(*seg, *order, *sum_tmp.values())
+        if dedupe:
+            narrow = narrow.dropDuplicates(seg + order)
+        seg_parts.append(narrow.groupBy(*seg).agg(*[F.sum(tmp).alias(f"{tmp}_seg") for tmp in sum_tmp.values()]))
+    seg_rows = seg_parts[0]
+    for part in seg_parts[1:]:
+        seg_rows = seg_rows.join(part, seg)
     w_key = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = seg_rows.select(
         *seg,
@@ -83,18 +82,30 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
         *[F.sum(f"{tmp}_seg").over(w_key).alias(f"{tmp}_carry") for tmp in sum_tmp.values()],
     )
 
+    # The rows: one shuffle by segment, copies dropped inside it, one ordered scan
+    # per segment, then the carry-in joined on the same partitioning.
+    rows = base.repartition(*seg)
+    if dedupe:
+        rows = rows.dropDuplicates(seg + order)
+    w_seg = Window.partitionBy(*seg).orderBy(*order_cols)
+    upto = w_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
+    local = rows
+    for tmp in fill_tmp.values():
+        frame = upto if inclusive else before
+        local = local.withColumn(f"{tmp}_own", F.last(tmp, ignorenulls=True).over(frame))
+    for tmp in sum_tmp.values():
+        local = local.withColumn(f"{tmp}_own", F.sum(tmp).over(upto))
+
     out = local.join(carry, on=seg, how="left")
     for name, tmp in fill_tmp.items():
-        own = F.col(f"{tmp}_in") if inclusive else F.col(f"{tmp}_ex")
-        out = out.withColumn(name, F.coalesce(own, F.col(f"{tmp}_carry")))
+        out = out.withColumn(name, F.coalesce(F.col(f"{tmp}_own"), F.col(f"{tmp}_carry")))
     for name, tmp in sum_tmp.items():
-        running = F.col(f"{tmp}_in") if inclusive else F.col(f"{tmp}_in") - F.col(tmp)
+        running = F.col(f"{tmp}_own") if inclusive else F.col(f"{tmp}_own") - F.col(tmp)
         out = out.withColumn(name, running + F.coalesce(F.col(f"{tmp}_carry"), F.lit(0)))
-    drop = ["__is_last"]
-    for tmp in fill_tmp.values():
-        drop += [tmp, f"{tmp}_in", f"{tmp}_ex", f"{tmp}_carry"]
-    for tmp in sum_tmp.values():
-        drop += [tmp, f"{tmp}_in", f"{tmp}_carry"]
+    drop = []
+    for tmp in list(fill_tmp.values()) + list(sum_tmp.values()):
+        drop += [tmp, f"{tmp}_own", f"{tmp}_carry"]
     return out.drop(*[c for c in drop if c in out.columns])
 
 

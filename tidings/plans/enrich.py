@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import cdc, posts, subscribers, subscriptions, temporal
-from tidings.session import materialize
+from tidings.session import fingerprint, materialize
 from tidings.operators.cdc import POST_FIELDS
-from tidings.sources.feeds import POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, distinct_seq, read_feed
+from tidings.sources.feeds import POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, distinct_seq, feed_path, read_feed
 
 DELIVERY_COLUMNS = ["seq", "id", *POST_FIELDS, "subscriber_id", "subscription_category", "position",
                     "name", "email", "language", "tier", "partition"]
 REJECT_COLUMNS = ["feed", "seq", "reason", "key", "value"]
+# Part of every stage key: bump it when a stage's content or layout changes, so
+# stage tables written by an older version are never read back.
+STAGE_FORMAT = "v1"
 
 
 def routed_partition(raw_partition, n: int):
@@ -38,36 +41,56 @@ class Enrichment:
     """Lazily built stages of the enrichment job over three raw feed DataFrames."""
 
     def __init__(self, post_raw: DataFrame, subscription_raw: DataFrame, subscriber_raw: DataFrame,
-                 n: int = 4, bucket_seconds: int = 60, staged: bool = True):
+                 n: int = 4, bucket_seconds: int = 60, staged: bool = True, input_key: str | None = None):
         self.post_raw = post_raw
         self.subscription_raw = subscription_raw
         self.subscriber_raw = subscriber_raw
         self.n = n
         self.bucket_seconds = bucket_seconds
         self.staged = staged
+        self.stage_key = None
+        if input_key is not None:
+            self.stage_key = f"{STAGE_FORMAT}-{input_key}-n{n}-b{bucket_seconds}"
 
-    def _stage(self, df: DataFrame) -> DataFrame:
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise a stage that several later steps read (see ``session.materialize``)."""
-        return materialize(df) if self.staged else df
+        return materialize(df, name, self.stage_key) if self.staged else df
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, n: int = 4, bucket_seconds: int = 60) -> "Enrichment":
+        """The job over a folder holding the three feed tables. Its stage tables are
+        keyed by a fingerprint of the input files, so later jobs over the same,
+        unchanged tables reuse them."""
+        paths = [feed_path(tables_dir, f) for f in (POST_FEED, SUBSCRIPTION_FEED, SUBSCRIBER_FEED)]
         return cls(read_feed(spark, tables_dir, POST_FEED), read_feed(spark, tables_dir, SUBSCRIPTION_FEED),
-                   read_feed(spark, tables_dir, SUBSCRIBER_FEED), n=n, bucket_seconds=bucket_seconds)
+                   read_feed(spark, tables_dir, SUBSCRIBER_FEED), n=n, bucket_seconds=bucket_seconds,
+                   input_key=fingerprint(spark, paths))
 
     # -- posts ---------------------------------------------------------------
     @cached_property
     def post_decoded(self) -> DataFrame:
         return cdc.decode_posts(distinct_seq(self.post_raw))
 
+    @cached_property
+    def typed_changes(self) -> DataFrame:
+        """Typed changes decoded straight from the raw feed (replayed copies included)."""
+        return self._stage(cdc.typed_changes(cdc.decode_posts(self.post_raw)), "typed_changes")
+
     @cached_property
     def changes(self) -> DataFrame:
-        return self._stage(cdc.typed_changes(self.post_decoded))
+        """Typed changes, one per distinct seq."""
+        return self.typed_changes.dropDuplicates(["seq"])
 
     @cached_property
     def versions(self) -> DataFrame:
-        """Post versions with the arrival time of their change (``ts``)."""
-        return self._stage(posts.post_versions(self.changes, bucket_seconds=self.bucket_seconds, keep_ts=True))
+        """Post versions with the arrival time of their change (``ts``).
+
+        The raw feed is decoded once, without a shuffle; replayed copies are
+        dropped inside the scan's own (id, time bucket) shuffle, so the raw values
+        are never shuffled.
+        """
+        return self._stage(posts.post_versions(self.typed_changes, bucket_seconds=self.bucket_seconds, keep_ts=True,
+                                               dedupe=True), "versions")
 
     @cached_property
     def published(self) -> DataFrame:
@@ -75,7 +98,7 @@ class Enrichment:
 
     @cached_property
     def current_posts(self) -> DataFrame:
-        return posts.merge_posts(self.changes)
+        return posts.latest_versions(self.versions)
 
     # -- subscriptions -------------------------------------------------------
     @cached_property
@@ -84,11 +107,12 @@ class Enrichment:
 
     @cached_property
     def subscription_events(self) -> DataFrame:
-        return self._stage(subscriptions.accepted_events(self.subscription_decoded))
+        return self._stage(subscriptions.accepted_events(self.subscription_decoded), "subscription_events")
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return self._stage(subscriptions.membership_intervals(self.subscription_events, self.bucket_seconds))
+        return self._stage(subscriptions.membership_intervals(self.subscription_events, self.bucket_seconds),
+                           "intervals")
 
     # -- subscribers ---------------------------------------------------------
     @cached_property
@@ -97,7 +121,7 @@ class Enrichment:
 
     @cached_property
     def profile_changes(self) -> DataFrame:
-        return self._stage(subscribers.accepted_changes(self.subscriber_decoded))
+        return self._stage(subscribers.accepted_changes(self.subscriber_decoded), "profile_changes")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -114,7 +138,7 @@ class Enrichment:
         """(version, list entry) pairs: seq, ts, sub_key, subscriber_id,
         subscription_category, valid_from, position."""
         return self._stage(temporal.fan_out(self.deliverable_versions.select("seq", "ts", "category"),
-                                            self.intervals, self.bucket_seconds))
+                                            self.intervals, self.bucket_seconds), "fanned_out")
 
     @cached_property
     def with_profiles(self) -> DataFrame:
@@ -133,7 +157,7 @@ class Enrichment:
     def routed(self) -> DataFrame:
         """Matched rows with ``raw_partition`` and ``out_partition`` (null when unroutable)."""
         return self._stage(self.matched.withColumnRenamed("partition", "raw_partition")
-                           .withColumn("out_partition", routed_partition(F.col("raw_partition"), self.n)))
+                           .withColumn("out_partition", routed_partition(F.col("raw_partition"), self.n)), "routed")
 
     @cached_property
     def deliveries(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -118,7 +119,7 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", key: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and continue from it.
 
     Used between the stages of long jobs: later stages plan against a small leaf
@@ -126,8 +127,35 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     for every consumer, prune its columns and see its real size, and survive lost
     executors because the table sits on shared storage. (``Dataset.checkpoint``
     would compute the stage twice, once to count and once to save it.)
+
+    With a ``key`` (a fingerprint of the inputs and parameters the stage depends
+    on) the table is stored under that key, and a later job in any session that
+    asks for the same stage with the same key reads the finished table instead
+    of recomputing it. A table counts as finished once its ``_SUCCESS`` marker exists.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, f"stages/{name}")
-    df.write.mode("errorifexists").parquet(path)
+    if key is None:
+        path = fresh_dir(spark, f"stages/{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    path = f"{work_dir(spark)}/stages/{key}/{name}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        if exists(spark, path):
+            path = fresh_dir(spark, f"stages/{key}/{name}")
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths``: names, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        it = fs.listFiles(jpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
