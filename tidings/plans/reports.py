@@ -203,7 +203,7 @@ def edit_sessions(spark: SparkSession, tables_dir: str, g: int = 1800) -> DataFr
     return (v.groupBy("id", "__session")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  _count().alias("changes"),
-                 F.max(F.col("status") == F.lit(post_ops.PUBLISHED)).alias("published"))
+                 F.max(F.col("status").eqNullSafe(F.lit(post_ops.PUBLISHED))).alias("published"))
             .select("id", "session_start", "session_end", "changes", "published"))
 
 
