@@ -62,13 +62,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be opened with plain Python."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
