@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions.time import utc_day
 from tidings.plans.core import audience_lists
 from tidings.plans.enrich import DELIVERY_COLUMNS, Enrichment
 
@@ -31,7 +32,7 @@ def approx_reach_per_category(spark: SparkSession, tables_dir: str, n: int = 4)
 def approx_daily_reach(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Estimated distinct subscribers reached per UTC day of the version's arrival."""
     d = Enrichment.from_tables(spark, tables_dir, n=n).deliveries
-    return d.groupBy(F.to_date("ts").alias("day")).agg(
+    return d.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("subscriber_id", DAILY_RSD).cast("double").alias("reach_estimate"))
 
 

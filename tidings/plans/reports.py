@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.time import utc_day, utc_hour
 from tidings.operators import posts as post_ops
 from tidings.operators import scan
 from tidings.operators.subscriptions import active_subscriptions
@@ -48,7 +49,7 @@ def deliveries_per_subscriber(spark: SparkSession, tables_dir: str, n: int = 4)
 def deliveries_per_category_daily(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Per UTC day of the version's arrival and post category: versions, deliveries, reach."""
     d = _job(spark, tables_dir, n).deliveries
-    return (d.groupBy(F.to_date("ts").alias("day"), "category")
+    return (d.groupBy(utc_day(F.col("ts")).alias("day"), "category")
             .agg(F.count_distinct("seq").alias("versions"), _count().alias("deliveries"),
                  F.count_distinct("subscriber_id").alias("reach")))
 
@@ -73,7 +74,7 @@ def top_categories_by_subscribers(spark: SparkSession, tables_dir: str, k: int =
 def hourly_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour of arrival: versions, published versions, distinct posts."""
     v = _job(spark, tables_dir).versions
-    return (v.groupBy(F.date_trunc("hour", "ts").alias("hour"))
+    return (v.groupBy(utc_hour(F.col("ts")).alias("hour"))
             .agg(_count().alias("versions"),
                  F.count_if(F.col("status") == F.lit(post_ops.PUBLISHED)).alias("published"),
                  F.count_distinct("id").alias("posts")))
@@ -96,11 +97,11 @@ def subscription_churn_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaves and the number of list entries after the day's last event."""
     job = _job(spark, tables_dir)
     iv = job.intervals
-    moves = (iv.select(F.to_date("valid_from_ts").alias("day"), F.lit(1).alias("j"), F.lit(0).alias("l"))
+    moves = (iv.select(utc_day(F.col("valid_from_ts")).alias("day"), F.lit(1).alias("j"), F.lit(0).alias("l"))
              .unionByName(iv.where(F.col("valid_to").isNotNull())
-                          .select(F.to_date("valid_to_ts").alias("day"), F.lit(0).alias("j"), F.lit(1).alias("l"))))
+                          .select(utc_day(F.col("valid_to_ts")).alias("day"), F.lit(0).alias("j"), F.lit(1).alias("l"))))
     per_day = moves.groupBy("day").agg(F.sum("j").alias("joins"), F.sum("l").alias("leaves"))
-    span = job.subscription_events.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
+    span = job.subscription_events.agg(F.min(utc_day(F.col("ts"))).alias("lo"), F.max(utc_day(F.col("ts"))).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     # Days are few (one row per calendar day), so one ordered window over them is cheap.
     out = days.join(per_day, "day", "left").select(
