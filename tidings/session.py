@@ -134,10 +134,18 @@ def materialize(df: DataFrame, name: str = "stage", key: str | None = None) -> D
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
     path = f"{work_dir(spark)}/stages/{key}/{name}"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        if exists(spark, path):
-            path = fresh_dir(spark, f"stages/{key}/{name}")
+    if exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    if exists(spark, path):
+        path = fresh_dir(spark, f"stages/{key}/{name}")
+    try:
         df.write.mode("errorifexists").parquet(path)
+    except Exception:
+        # Another job wrote the same stage at the same time: use its table if it
+        # finished, else keep a copy of our own.
+        if not exists(spark, f"{path}/_SUCCESS"):
+            path = fresh_dir(spark, f"stages/{key}/{name}")
+            df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
