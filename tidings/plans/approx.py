@@ -54,11 +54,10 @@ def approx_top_categories(spark: SparkSession, tables_dir: str, n: int = 4, shar
     """
     d = Enrichment.from_tables(spark, tables_dir, n=n).deliveries
     per = d.groupBy("category").agg(F.count(F.lit(1)).alias("deliveries_estimate"))
-    total = per.agg(F.sum("deliveries_estimate").alias("__total")).withColumn("__one", F.lit(1))
-    # The total is one row, attached by an equi-join on a constant.
-    return (per.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-            .where(F.col("deliveries_estimate") >= F.col("__total") * F.lit(share))
-            .select("category", "deliveries_estimate"))
+    # The total is one number: fetch it with a small aggregate and filter by it.
+    total = per.agg(F.sum("deliveries_estimate")).first()[0] or 0
+    return per.where(F.col("deliveries_estimate") >= F.lit(float(total) * share)).select(
+        "category", "deliveries_estimate")
 
 
 def sample_fraction(key_cols: list, f: float, seed: int) -> F.Column:
