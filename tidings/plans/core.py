@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidings.operators import cdc, posts, subscribers, subscriptions
 from tidings.operators.cdc import POST_FIELDS
 from tidings.plans.enrich import DELIVERY_COLUMNS, REJECT_COLUMNS, Enrichment
-from tidings.sources.feeds import POST_FEED, scan_feed
+from tidings.sources.feeds import POST_FEED, distinct_seq, scan_feed
 
 
 def post_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,22 +28,22 @@ def cdc_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post events that cannot become a typed change: seq, reason, key, value."""
-    return cdc.rejected(Enrichment.from_tables(spark, tables_dir).post_decoded)
+    return distinct_seq(cdc.rejected(Enrichment.from_tables(spark, tables_dir).post_decoded))
 
 
 def cdc_key_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids recovered from key-shaped events: seq, id."""
-    return cdc.key_ids(Enrichment.from_tables(spark, tables_dir).post_decoded)
+    return distinct_seq(cdc.key_ids(Enrichment.from_tables(spark, tables_dir).post_decoded))
 
 
 def cdc_full_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of full-document events: seq, id and five fields."""
-    return cdc.full_images(Enrichment.from_tables(spark, tables_dir).post_decoded)
+    return distinct_seq(cdc.full_images(Enrichment.from_tables(spark, tables_dir).post_decoded))
 
 
 def cdc_set_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse typed rows of ``$set`` patches: seq, id and five fields (null = unchanged)."""
-    return cdc.set_patches(Enrichment.from_tables(spark, tables_dir).post_decoded)
+    return distinct_seq(cdc.set_patches(Enrichment.from_tables(spark, tables_dir).post_decoded))
 
 
 def subscription_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,12 @@ class Enrichment:
     # -- posts ---------------------------------------------------------------
     @cached_property
     def post_decoded(self) -> DataFrame:
-        return cdc.decode_posts(distinct_seq(self.post_raw))
+        """Every raw post row decoded, replayed copies included (they decode alike).
+
+        Decoding needs no shuffle; each consumer drops copies from its own, much
+        narrower output instead of shuffling the raw values first.
+        """
+        return cdc.decode_posts(self.post_raw)
 
     @cached_property
     def typed_changes(self) -> DataFrame:
@@ -103,11 +108,13 @@ class Enrichment:
     # -- subscriptions -------------------------------------------------------
     @cached_property
     def subscription_decoded(self) -> DataFrame:
-        return subscriptions.decode_subscriptions(distinct_seq(self.subscription_raw))
+        """Every raw subscription row decoded, replayed copies included."""
+        return subscriptions.decode_subscriptions(self.subscription_raw)
 
     @cached_property
     def subscription_events(self) -> DataFrame:
-        return self._stage(subscriptions.accepted_events(self.subscription_decoded), "subscription_events")
+        return self._stage(distinct_seq(subscriptions.accepted_events(self.subscription_decoded)),
+                           "subscription_events")
 
     @cached_property
     def intervals(self) -> DataFrame:
@@ -117,11 +124,12 @@ class Enrichment:
     # -- subscribers ---------------------------------------------------------
     @cached_property
     def subscriber_decoded(self) -> DataFrame:
-        return subscribers.decode_subscribers(distinct_seq(self.subscriber_raw))
+        """Every raw subscriber row decoded, replayed copies included."""
+        return subscribers.decode_subscribers(self.subscriber_raw)
 
     @cached_property
     def profile_changes(self) -> DataFrame:
-        return self._stage(subscribers.accepted_changes(self.subscriber_decoded), "profile_changes")
+        return self._stage(distinct_seq(subscribers.accepted_changes(self.subscriber_decoded)), "profile_changes")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -184,4 +192,5 @@ class Enrichment:
         unroutable = (self.routed.where(F.col("out_partition").isNull())
                       .select(F.lit("delivery").alias("feed"), "seq", F.lit("null_partition").alias("reason"),
                               F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")))
-        return post_rows.unionByName(no_category).unionByName(sub_rows).unionByName(prof_rows).unionByName(unroutable)
+        raw_rows = distinct_seq(post_rows.unionByName(sub_rows).unionByName(prof_rows), ["feed", "seq"])
+        return raw_rows.unionByName(no_category).unionByName(unroutable)

@@ -42,13 +42,13 @@ def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _source_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """feed, seq, ts and the source time inside each readable value."""
-    post = distinct_seq(read_feed(spark, tables_dir, POST_FEED))
+    """feed, seq, ts and the source time inside each readable value (copies included)."""
+    post = read_feed(spark, tables_dir, POST_FEED)
     post_src = post.select(F.lit(POST_FEED).alias("feed"), "seq", "ts",
                            cdc.source_millis(utf8_text(F.col("value"))).alias("source_ts"))
     out = post_src
     for name in (SUBSCRIPTION_FEED, SUBSCRIBER_FEED):
-        raw = distinct_seq(read_feed(spark, tables_dir, name))
+        raw = read_feed(spark, tables_dir, name)
         parsed = parse_object(utf8_text(F.col("value")), "updatedAt string")
         src = F.when(is_object(parsed), F.try_to_timestamp(parsed["updatedAt"]))
         out = out.unionByName(raw.select(F.lit(name).alias("feed"), "seq", "ts", src.alias("source_ts")))
@@ -58,9 +58,10 @@ def _source_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_event_report(spark: SparkSession, tables_dir: str, h: int = 3600) -> DataFrame:
     """Rows whose source time lags their arrival by more than ``h`` seconds."""
     lag = (F.unix_micros("ts") - F.unix_micros("source_ts")) / F.lit(1e6)
-    return (_source_times(spark, tables_dir).withColumn("lag_seconds", lag.cast("double"))
-            .where(F.col("lag_seconds") > F.lit(float(h)))
-            .select("feed", "seq", "ts", "source_ts", "lag_seconds"))
+    late = (_source_times(spark, tables_dir).withColumn("lag_seconds", lag.cast("double"))
+            .where(F.col("lag_seconds") > F.lit(float(h))))
+    # Copies are identical, so they are dropped after the filter, among late rows only.
+    return distinct_seq(late, ["feed", "seq"]).select("feed", "seq", "ts", "source_ts", "lag_seconds")
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str, f: float = 0.01) -> DataFrame:
@@ -69,7 +70,8 @@ def hot_key_report(spark: SparkSession, tables_dir: str, f: float = 0.01) -> Dat
     keyed = (job.changes.select(F.lit("post").alias("feed"), F.col("id").alias("key_value"))
              .unionByName(job.subscription_events.select(F.lit("subscription").alias("feed"),
                                                          F.col("sub_key").alias("key_value")))
-             .unionByName(job.subscriber_decoded.where(F.col("key").isNotNull())
+             .unionByName(distinct_seq(job.subscriber_decoded.where(F.col("key").isNotNull())
+                                       .select("seq", "subscriber_id"))
                           .select(F.lit("subscriber").alias("feed"), F.col("subscriber_id").alias("key_value"))))
     per_key = keyed.groupBy("feed", "key_value").agg(F.count(F.lit(1)).alias("key_rows"))
     # One total per feed: a three-row table joined on the feed name.
@@ -116,7 +118,7 @@ def key_value_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
                    & (F.col("value_subscriber_id") != F.col("subscriber_id")))
             .select(F.lit("subscriber").alias("feed"), "seq", F.col("subscriber_id").alias("key_text"),
                     F.col("value_subscriber_id").alias("value_field")))
-    return subs.unionByName(prof)
+    return distinct_seq(subs.unionByName(prof), ["feed", "seq"])
 
 
 def orphan_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +146,7 @@ def dropped_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document members beyond the ones the job reads, per event kind, with row counts."""
     decoded = _job(spark, tables_dir).post_decoded
-    names = cdc.member_names(decoded.where(F.col("reason").isNull()))
+    names = distinct_seq(cdc.member_names(decoded.where(F.col("reason").isNull())), ["seq", "field"])
     return (names.where(~F.col("field").isin(*KNOWN_MEMBERS))
             .groupBy("kind", "field").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -152,7 +154,8 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deleted_posts(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Posts deleted at the source and what happened to them afterwards."""
     job = _job(spark, tables_dir, n)
-    raw = distinct_seq(job.post_raw)
+    # Copies of a delete do not change the largest delete seq, so no de-duplication.
+    raw = job.post_raw
     top = parse_object(utf8_text(F.col("value")), "payload struct<op: string, filter: string>")
     filt = parse_object(top["payload"]["filter"], "_id variant")
     deletes = (raw.select("seq", top.alias("__top"), filt.alias("__f"))

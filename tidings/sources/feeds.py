@@ -38,9 +38,10 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_raw(spark, feed_path(tables_dir, name))
 
 
-def distinct_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq``. Copies are identical, so which one survives does not matter."""
-    return df.dropDuplicates(["seq"])
+def distinct_seq(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per ``seq`` (or per ``keys``). Copies are identical, so which one
+    survives does not matter."""
+    return df.dropDuplicates(keys or ["seq"])
 
 
 def scan_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
