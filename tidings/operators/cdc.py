@@ -105,6 +105,17 @@ def decode_posts(raw: DataFrame) -> DataFrame:
     return d.select("seq", "ts", "key", "value", settled(decoded))
 
 
+def slim(decoded: DataFrame) -> DataFrame:
+    """Decoded rows keeping the raw bytes only where they are needed, on rejects.
+
+    Stored once, this one table serves both the typed changes and the rejects
+    without decoding the feed twice or carrying accepted rows' raw values.
+    """
+    rejected_row = F.col("reason").isNotNull()
+    return decoded.select("seq", "ts", F.when(rejected_row, F.col("key")).alias("key"),
+                          F.when(rejected_row, F.col("value")).alias("value"), "kind", "id", *POST_FIELDS, "reason")
+
+
 def typed_changes(decoded: DataFrame) -> DataFrame:
     """Accepted rows of ``decode_posts`` as typed changes."""
     return decoded.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS)

@@ -28,7 +28,7 @@ def cdc_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post events that cannot become a typed change: seq, reason, key, value."""
-    return distinct_seq(cdc.rejected(Enrichment.from_tables(spark, tables_dir).post_decoded))
+    return distinct_seq(cdc.rejected(Enrichment.from_tables(spark, tables_dir).decoded_slim))
 
 
 def cdc_key_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

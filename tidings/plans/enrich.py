@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import cdc, posts, subscribers, subscriptions, temporal
-from tidings.session import fingerprint, materialize
+from tidings.session import materialize, run_key
 from tidings.operators.cdc import POST_FIELDS
 from tidings.sources.feeds import POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, distinct_seq, feed_path, read_feed
 
@@ -29,7 +29,7 @@ DELIVERY_COLUMNS = ["seq", "id", *POST_FIELDS, "subscriber_id", "subscription_ca
 REJECT_COLUMNS = ["feed", "seq", "reason", "key", "value"]
 # Part of every stage key: bump it when a stage's content or layout changes, so
 # stage tables written by an older version are never read back.
-STAGE_FORMAT = "v1"
+STAGE_FORMAT = "v2"
 
 
 def routed_partition(raw_partition, n: int):
@@ -59,12 +59,14 @@ class Enrichment:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, n: int = 4, bucket_seconds: int = 60) -> "Enrichment":
         """The job over a folder holding the three feed tables. Its stage tables are
-        keyed by a fingerprint of the input files, so later jobs over the same,
-        unchanged tables reuse them."""
+        keyed by the Spark application and a fingerprint of the input files, so
+        later jobs of the same application over the same, unchanged tables reuse
+        them (a scheduled run of the job and its reports); other applications
+        never read them."""
         paths = [feed_path(tables_dir, f) for f in (POST_FEED, SUBSCRIPTION_FEED, SUBSCRIBER_FEED)]
         return cls(read_feed(spark, tables_dir, POST_FEED), read_feed(spark, tables_dir, SUBSCRIPTION_FEED),
                    read_feed(spark, tables_dir, SUBSCRIBER_FEED), n=n, bucket_seconds=bucket_seconds,
-                   input_key=fingerprint(spark, paths))
+                   input_key=run_key(spark, paths))
 
     # -- posts ---------------------------------------------------------------
     @cached_property
@@ -76,10 +78,16 @@ class Enrichment:
         """
         return cdc.decode_posts(self.post_raw)
 
+    @cached_property
+    def decoded_slim(self) -> DataFrame:
+        """The raw post feed decoded once (replayed copies included), raw bytes kept
+        only on rejected rows; typed changes and rejects both read it."""
+        return self._stage(cdc.slim(self.post_decoded), "post_decoded")
+
     @cached_property
     def typed_changes(self) -> DataFrame:
         """Typed changes decoded straight from the raw feed (replayed copies included)."""
-        return self._stage(cdc.typed_changes(cdc.decode_posts(self.post_raw)), "typed_changes")
+        return cdc.typed_changes(self.decoded_slim)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -181,7 +189,7 @@ class Enrichment:
     @cached_property
     def rejects(self) -> DataFrame:
         """Every raw row or derived record the job cannot use, with the feed and a reason."""
-        post_rows = cdc.rejected(self.post_decoded).select(F.lit("post").alias("feed"), "seq", "reason", "key", "value")
+        post_rows = cdc.rejected(self.decoded_slim).select(F.lit("post").alias("feed"), "seq", "reason", "key", "value")
         no_category = (self.published.where(F.col("category").isNull())
                        .select(F.lit("post").alias("feed"), "seq", F.lit("null_category").alias("reason"),
                                F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")))

@@ -149,6 +149,12 @@ def materialize(df: DataFrame, name: str = "stage", key: str | None = None) -> D
     return spark.read.parquet(path)
 
 
+def run_key(spark: SparkSession, paths: list[str]) -> str:
+    """Key for stage tables shared by jobs of this Spark application over ``paths``."""
+    app = spark.sparkContext.applicationId.replace("/", "_")
+    return f"{app}-{fingerprint(spark, paths)}"
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the files under ``paths``: names, sizes and modification times."""
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from tidings.operators.subscriptions import active_subscriptions
 from tidings.plans.enrich import DELIVERY_COLUMNS, STAGE_FORMAT
 from tidings.plans.incremental import RUN_COLUMNS
 from tidings.plans.state import VersionedFolder, save_tables
-from tidings.session import fingerprint, fresh_dir, ship_package, work_dir
+from tidings.session import fresh_dir, run_key, ship_package, work_dir
 from tidings.sources.feeds import FEEDS, POST_FEED, SUBSCRIBER_FEED, feed_path, stream_feed
 from tidings.streaming.enrichment import EnrichmentStream, batch_name, new_stream
 
@@ -31,12 +31,13 @@ DEDUP_DELAY = "48 hours"
 def _ran(spark: SparkSession, tables_dir: str, n: int = 4) -> EnrichmentStream:
     """The streaming job over these tables, run until it has caught up.
 
-    Its folder is keyed by a fingerprint of the input files, so the views below
-    share one job: a later view restarts the same query, which finds nothing new
-    and leaves the committed output as it is.
+    Its folder is keyed by the Spark application and a fingerprint of the input
+    files, so the views below share one job within an application: a later view
+    restarts the same query, which finds nothing new and leaves the committed
+    output as it is.
     """
     paths = [feed_path(tables_dir, f) for f in FEEDS]
-    out_dir = f"{work_dir(spark)}/streams/{STAGE_FORMAT}-{fingerprint(spark, paths)}-n{n}"
+    out_dir = f"{work_dir(spark)}/streams/{STAGE_FORMAT}-{run_key(spark, paths)}-n{n}"
     stream = EnrichmentStream.over_tables(spark, tables_dir, out_dir, n=n)
     stream.run_to_end()
     return stream
