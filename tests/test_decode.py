@@ -64,3 +64,15 @@ def test_every_row_once(spark, decoded):
     assert len(decoded) == len(CASES)
     accepted = [r for r in decoded.values() if r["reason"] is None]
     assert all(r["id"] is not None for r in accepted)
+
+
+def test_patch_id_from_key_is_opt_in(spark):
+    h = "65e2b7c0a1f3d9e84c0b0f11"
+    key = {"payload": {"_id": '{"_id": {"$oid": "%s"}}' % h}}
+    raw = raw_rows(spark, [(1, key, patch({"$set": {"title": "B"}})),
+                           (2, {"id": "p9"}, patch({"$set": {"status": "Draft"}})),
+                           (3, None, patch({"$set": {"title": "C"}}))])
+    default = {r["seq"]: (r["id"], r["reason"]) for r in cdc.decode_posts(raw).collect()}
+    assert default == {1: (None, "missing_id"), 2: (None, "missing_id"), 3: (None, "missing_id")}
+    opted = {r["seq"]: (r["id"], r["reason"]) for r in cdc.decode_posts(raw, patch_id_from_key=True).collect()}
+    assert opted == {1: (h, None), 2: ("p9", None), 3: (None, "missing_id")}

@@ -48,12 +48,17 @@ def _key_shaped_id(x_text: Column, inner: Column) -> Column:
     return F.when(is_object(inner), from_object).otherwise(x_text)
 
 
-def decode_posts(raw: DataFrame) -> DataFrame:
+def decode_posts(raw: DataFrame, patch_id_from_key: bool = False) -> DataFrame:
     """Every raw row with ``kind``, ``id`` and the five fields, or a ``reason``.
 
     Output columns: seq, ts, key, value, kind, id, title, text, author, category,
     status, reason. ``reason`` is null exactly for accepted rows. Each JSON text is
     parsed once, into a column of its own, and only for rows of its shape.
+
+    A patch whose ``$set`` names no id is rejected (``missing_id``): the record
+    key is not a reliable post id. ``patch_id_from_key`` opts into taking the id
+    from the key instead (its top-level ``id``, else its ``payload._id`` read as
+    for key-shaped events).
     """
     d = raw.select("seq", "ts", "key", "value", utf8_text(F.col("value")).alias("__text"))
     d = d.withColumn("__top", parse_object(F.col("__text"), TOP_DDL))
@@ -86,6 +91,14 @@ def decode_posts(raw: DataFrame) -> DataFrame:
          .when(kind == "key", _key_shaped_id(F.col("__pid"), F.col("__key")))
          .when(kind == "after", F.coalesce(unwrap_id(doc["id"]), unwrap_id(doc["_id"])))
          .when(kind == "patch", F.coalesce(vtext(pset["id"]), vtext(pset["_id"]))))
+    if patch_id_from_key:
+        key_top = parse_object(utf8_text(F.col("key")), "id string, payload struct<_id: variant>")
+        d = d.withColumn("__key_top", F.when((kind == "patch") & F.col("id").isNull(), key_top))
+        d = d.withColumn("__key_pid", vtext(F.col("__key_top")["payload"]["_id"]))
+        d = d.withColumn("__key_inner", parse_object(F.col("__key_pid"), KEY_DDL))
+        key_id = F.coalesce(F.col("__key_top")["id"], _key_shaped_id(F.col("__key_pid"), F.col("__key_inner")))
+        d = d.withColumn("id", F.when((kind == "patch") & F.col("id").isNull() & is_object(F.col("__patch")),
+                                      key_id).otherwise(F.col("id")))
     d = d.withColumn("__non_string", (kind == "patch") & pset.isNotNull() & ~all_strings)
     d = d.withColumn(
         "reason",

@@ -41,23 +41,26 @@ class Enrichment:
     """Lazily built stages of the enrichment job over three raw feed DataFrames."""
 
     def __init__(self, post_raw: DataFrame, subscription_raw: DataFrame, subscriber_raw: DataFrame,
-                 n: int = 4, bucket_seconds: int = 60, staged: bool = True, input_key: str | None = None):
+                 n: int = 4, bucket_seconds: int = 60, staged: bool = True, input_key: str | None = None,
+                 patch_id_from_key: bool = False):
         self.post_raw = post_raw
         self.subscription_raw = subscription_raw
         self.subscriber_raw = subscriber_raw
         self.n = n
         self.bucket_seconds = bucket_seconds
         self.staged = staged
+        self.patch_id_from_key = patch_id_from_key
         self.stage_key = None
         if input_key is not None:
-            self.stage_key = f"{STAGE_FORMAT}-{input_key}-n{n}-b{bucket_seconds}"
+            self.stage_key = f"{STAGE_FORMAT}-{input_key}-n{n}-b{bucket_seconds}-k{int(patch_id_from_key)}"
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise a stage that several later steps read (see ``session.materialize``)."""
         return materialize(df, name, self.stage_key) if self.staged else df
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, n: int = 4, bucket_seconds: int = 60) -> "Enrichment":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, n: int = 4, bucket_seconds: int = 60,
+                    patch_id_from_key: bool = False) -> "Enrichment":
         """The job over a folder holding the three feed tables. Its stage tables are
         keyed by the Spark application and a fingerprint of the input files, so
         later jobs of the same application over the same, unchanged tables reuse
@@ -66,7 +69,7 @@ class Enrichment:
         paths = [feed_path(tables_dir, f) for f in (POST_FEED, SUBSCRIPTION_FEED, SUBSCRIBER_FEED)]
         return cls(read_feed(spark, tables_dir, POST_FEED), read_feed(spark, tables_dir, SUBSCRIPTION_FEED),
                    read_feed(spark, tables_dir, SUBSCRIBER_FEED), n=n, bucket_seconds=bucket_seconds,
-                   input_key=run_key(spark, paths))
+                   input_key=run_key(spark, paths), patch_id_from_key=patch_id_from_key)
 
     # -- posts ---------------------------------------------------------------
     @cached_property
@@ -76,7 +79,7 @@ class Enrichment:
         Decoding needs no shuffle; each consumer drops copies from its own, much
         narrower output instead of shuffling the raw values first.
         """
-        return cdc.decode_posts(self.post_raw)
+        return cdc.decode_posts(self.post_raw, self.patch_id_from_key)
 
     @cached_property
     def decoded_slim(self) -> DataFrame:
