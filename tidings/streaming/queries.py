@@ -94,9 +94,10 @@ def deliveries_per_minute_stream(spark: SparkSession, tables_dir: str, n: int =
                     "deliveries", "versions", "partitions"))
 
 
-def _deduped(spark: SparkSession, path: str) -> DataFrame:
+def _deduped(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed stream without replayed copies (identical rows with the same seq)."""
-    return stream_feed(spark, path).withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
+    return (stream_feed(spark, path, max_files_per_trigger).withWatermark("ts", DEDUP_DELAY)
+            .dropDuplicatesWithinWatermark(["seq"]))
 
 
 def _file_sink(df: DataFrame, path: str, progress: str) -> None:
@@ -107,11 +108,16 @@ def _file_sink(df: DataFrame, path: str, progress: str) -> None:
 
 def feed_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's rows once per distinct seq, appended when first seen."""
-    base = fresh_dir(spark, "dedup-stream")
-    for name in FEEDS:
-        _file_sink(_deduped(spark, feed_path(tables_dir, name)).withColumn("feed", F.lit(name)),
-                   f"{base}/{name}", f"{base}/_progress/{name}")
-    return spark.read.parquet(*[f"{base}/{name}" for name in FEEDS]).select("feed", "seq", "ts", "key", "value")
+    return dedup_streams(spark, {name: feed_path(tables_dir, name) for name in FEEDS}, fresh_dir(spark, "dedup-stream"))
+
+
+def dedup_streams(spark: SparkSession, sources: dict[str, str], out_dir: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run one de-duplicating stream per feed until caught up; returns all rows appended."""
+    for name, path in sources.items():
+        _file_sink(_deduped(spark, path, max_files_per_trigger).withColumn("feed", F.lit(name)),
+                   f"{out_dir}/{name}", f"{out_dir}/_progress/{name}")
+    return spark.read.parquet(*[f"{out_dir}/{name}" for name in sources]).select("feed", "seq", "ts", "key", "value")
 
 
 def cdc_normalise_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
