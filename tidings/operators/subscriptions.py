@@ -78,7 +78,7 @@ def membership_intervals(events: DataFrame, bucket_seconds: int = 60) -> DataFra
                     F.col("ts").alias("valid_from_ts"), F.col("__next_end.ts").alias("valid_to_ts")))
 
 
-def list_positions(intervals: DataFrame) -> DataFrame:
+def list_positions(intervals: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Open intervals (the current lists) with their 1-based position in list order.
 
     Ranks within a key use a segmented running count over ``valid_from`` so that a
@@ -86,7 +86,7 @@ def list_positions(intervals: DataFrame) -> DataFrame:
     """
     live = intervals.where(F.col("valid_to").isNull())
     # Rank segments on valid_from's time bucket; ranks are exact across segments.
-    live = live.withColumn("__bucket", time_bucket(F.col("valid_from_ts"), 3600))
+    live = live.withColumn("__bucket", time_bucket(F.col("valid_from_ts"), bucket_seconds))
     ranked = carry_forward(live, ["sub_key"], ["valid_from", "subscriber_id", "category"], "__bucket",
                            sums={"position": F.lit(1)})
     return ranked.drop("__bucket").withColumn("position", F.col("position").cast("int"))
