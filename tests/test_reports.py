@@ -220,3 +220,89 @@ def test_churn_model_beats_base_rate_on_held_out_days(spark, tables):
     base_loss = logloss([(r, base) for r in held])
     assert model_loss <= base_loss * 1.05
     assert live.count() == learn.unsubscribe_prediction(spark, tables).count()
+
+
+def _accepted_subscriptions(feeds):
+    out = []
+    for r in model.dedup(feeds["subscription_feed"]):
+        d = model.decode_subscription(r["key"], r["value"])
+        if d[0] == "ok":
+            out.append((r["seq"],) + d[1:])
+    return out
+
+
+def test_status_profile(spark, tables, m, feeds):
+    want = collections.Counter(("post", c[7]) for c in m["changes"] if c[7] is not None)
+    want.update(("subscription", e[4]) for e in _accepted_subscriptions(feeds))
+    got = {(r[0], r[1]): r[2] for r in quality.status_profile(spark, tables).collect()}
+    assert got == dict(want)
+
+
+def test_category_variants(spark, tables, m, feeds):
+    raw = collections.defaultdict(lambda: [0, 0])
+    for v in m["versions"]:
+        if v[6] is not None:
+            raw[v[6]][0] += 1
+    for e in _accepted_subscriptions(feeds):
+        raw[e[1]][1] += 1
+    groups = collections.defaultdict(set)
+    for value in raw:
+        groups[value.strip().lower()].add(value)
+    want = sorted((value.strip().lower(), value, raw[value][0], raw[value][1])
+                  for norm, values in groups.items() if len(values) >= 2 for value in values)
+    assert sorted(tuple(r) for r in quality.category_variants(spark, tables).collect()) == want
+
+
+def test_late_event_report(spark, tables, feeds):
+    want = set()
+    for name, rows in feeds.items():
+        for r in model.dedup(rows):
+            text = model.utf8(r["value"])
+            try:
+                v = model.parse_object(text)
+            except model.Malformed:
+                continue
+            if name == "post_feed":
+                ms = (v.get("payload") or {}).get("ts_ms") if isinstance(v.get("payload"), dict) else None
+                if not isinstance(ms, int) or isinstance(ms, bool):
+                    continue
+                src = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+            else:
+                s = v.get("updatedAt")
+                if not isinstance(s, str):
+                    continue
+                try:
+                    src = dt.datetime.fromisoformat(s.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
+                    src = src.replace(tzinfo=None)
+                except ValueError:
+                    continue
+            lag = (_utc(r["ts"]) - src).total_seconds()
+            if lag > 3600:
+                want.add((name, r["seq"]))
+    got = {(r[0], r[1]) for r in quality.late_event_report(spark, tables).collect()}
+    assert got == want
+
+
+def test_publish_latency(spark, tables, m, post_ts):
+    first, first_pub = {}, {}
+    for v in sorted(m["versions"]):
+        first.setdefault(v[1], v[0])
+        if v[7] == "Published":
+            first_pub.setdefault(v[1], v[0])
+    want = sorted((i, first[i], s, round((_utc(post_ts[s]) - _utc(post_ts[first[i]])).total_seconds(), 3))
+                  for i, s in first_pub.items())
+    got = sorted((r[0], r[1], r[2], round(r[3], 3)) for r in reports.publish_latency(spark, tables).collect())
+    assert got == want
+
+
+def test_hot_key_report(spark, tables, m, feeds):
+    counts = {"post": collections.Counter(c[2] for c in m["changes"]),
+              "subscription": collections.Counter(e[1] for e in _accepted_subscriptions(feeds)),
+              "subscriber": collections.Counter(bytes(r["key"]).decode("utf-8", "replace")
+                                                for r in model.dedup(feeds["subscriber_feed"]) if r["key"] is not None)}
+    want = set()
+    for feed, c in counts.items():
+        total = sum(c.values())
+        want |= {(feed, k, n) for k, n in c.items() if n / total >= 0.01}
+    got = {(r[0], r[1], r[2]) for r in quality.hot_key_report(spark, tables).collect()}
+    assert got == want
