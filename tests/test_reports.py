@@ -306,3 +306,94 @@ def test_hot_key_report(spark, tables, m, feeds):
         want |= {(feed, k, n) for k, n in c.items() if n / total >= 0.01}
     got = {(r[0], r[1], r[2]) for r in quality.hot_key_report(spark, tables).collect()}
     assert got == want
+
+
+def _intervals(feeds):
+    """Membership intervals from a plain replay: (sub_key, sid, cat, from_seq, from_ts, to_seq, to_ts)."""
+    ts = {r["seq"]: r["ts"] for r in feeds["subscription_feed"]}
+    open_, done = {}, []
+    for seq, key, sid, cat, status in _accepted_subscriptions(feeds):
+        entry = (key, sid, cat)
+        if status == "UNSUBSCRIBED":
+            if entry in open_:
+                start = open_.pop(entry)
+                done.append(entry + (start, ts[start], seq, ts[seq]))
+        elif entry not in open_:
+            open_[entry] = seq
+    done += [entry + (start, ts[start], None, None) for entry, start in open_.items()]
+    return done, ts
+
+
+def test_subscription_churn_daily(spark, tables, feeds):
+    intervals, ts = _intervals(feeds)
+    def day(t):
+        return _utc(t).date()
+
+    joins = collections.Counter(day(i[4]) for i in intervals)
+    leaves = collections.Counter(day(i[6]) for i in intervals if i[5] is not None)
+    days = [day(ts[e[0]]) for e in _accepted_subscriptions(feeds)]
+    want, live, d = [], 0, min(days)
+    while d <= max(days):
+        live += joins[d] - leaves[d]
+        want.append((d, joins[d], leaves[d], live))
+        d += dt.timedelta(days=1)
+    assert sorted(tuple(r) for r in reports.subscription_churn_daily(spark, tables).collect()) == want
+
+
+def test_pending_audience(spark, tables, m):
+    lists = m["lists"]
+    profiles = m["profiles"]
+    want = []
+    for pid, post in m["posts"].items():
+        if post["status"] == "Published" or post["category"] is None:
+            continue
+        members = [e for e in lists.get(post["category"], []) if e[0] in profiles]
+        want.append((pid, post["category"], post["status"], len(members),
+                     sum(1 for e in members if profiles[e[0]]["partition"] is not None)))
+    assert sorted(tuple(r) for r in reports.pending_audience(spark, tables).collect()) == sorted(want, key=repr)
+
+
+def test_schema_drift_report(spark, tables, feeds):
+    known = {"id", "_id", "title", "text", "author", "category", "status"}
+    want = collections.Counter()
+    for r in model.dedup(feeds["post_feed"]):
+        d = model.decode_post(r["value"])
+        if d[0] == "reject" or d[0] == "key":
+            continue
+        top = model.parse_object(model.utf8(r["value"]))
+        if d[0] == "flat":
+            doc = top
+        elif d[0] == "after":
+            doc = model.parse_object(model.json_text(top["payload"]["after"]))
+        else:
+            doc = model.parse_object(model.json_text(top["payload"]["patch"]))["$set"]
+        for name in set(doc) - known:
+            want[(d[0], name)] += 1
+    got = {(r[0], r[1]): r[2] for r in quality.schema_drift_report(spark, tables).collect()}
+    assert got == dict(want)
+
+
+def test_deleted_posts(spark, tables, m, feeds):
+    deletes = {}
+    for r in model.dedup(feeds["post_feed"]):
+        try:
+            v = model.parse_object(model.utf8(r["value"]))
+        except model.Malformed:
+            continue
+        p = v.get("payload")
+        if not isinstance(p, dict) or p.get("op") != "d" or not isinstance(p.get("filter"), str):
+            continue
+        try:
+            f = model.parse_object(p["filter"])
+        except model.Malformed:
+            continue
+        oid = f.get("_id", {}).get("$oid") if isinstance(f.get("_id"), dict) else None
+        if oid is not None:
+            deletes[oid] = max(deletes.get(oid, 0), r["seq"])
+    want = []
+    for pid, s in deletes.items():
+        later = sum(1 for v in m["versions"] if v[1] == pid and v[0] > s)
+        after = sum(1 for d in m["deliveries"] if d[1] == pid and d[0] > s)
+        status = m["posts"][pid]["status"] if pid in m["posts"] else None
+        want.append((pid, s, later, after, status))
+    assert sorted(tuple(r) for r in quality.deleted_posts(spark, tables).collect()) == sorted(want, key=repr)
