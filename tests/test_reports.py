@@ -397,3 +397,42 @@ def test_deleted_posts(spark, tables, m, feeds):
         status = m["posts"][pid]["status"] if pid in m["posts"] else None
         want.append((pid, s, later, after, status))
     assert sorted(tuple(r) for r in quality.deleted_posts(spark, tables).collect()) == sorted(want, key=repr)
+
+
+def test_author_activity(spark, tables, m):
+    acc = collections.defaultdict(lambda: [set(), 0, 0, 0])
+    for v in m["versions"]:
+        a = acc[v[5]]
+        a[0].add(v[1])
+        a[1] += 1
+        a[2] += v[7] == "Published"
+    for d in m["deliveries"]:
+        acc[d[4]][3] += 1
+    want = sorted(((k, len(a[0]), a[1], a[2], a[3]) for k, a in acc.items() if a[1] > 0), key=repr)
+    assert sorted((tuple(r) for r in reports.author_activity(spark, tables).collect()), key=repr) == want
+
+
+def test_deliveries_per_category_daily(spark, tables, m, post_ts):
+    acc = collections.defaultdict(lambda: [set(), 0, set()])
+    for d in m["deliveries"]:
+        a = acc[(_utc(post_ts[d[0]]).date(), d[5])]
+        a[0].add(d[0])
+        a[1] += 1
+        a[2].add(d[7])
+    want = sorted(((k[0], k[1], len(a[0]), a[1], len(a[2])) for k, a in acc.items()), key=repr)
+    got = sorted((tuple(r) for r in reports.deliveries_per_category_daily(spark, tables).collect()), key=repr)
+    assert got == want
+
+
+def test_partition_balance(spark, tables, m):
+    profiles = m["profiles"]
+    part = {s: (p["partition"] % 4 if p["partition"] is not None else None) for s, p in profiles.items()}
+    acc = collections.defaultdict(lambda: [0, 0])
+    for s, p in part.items():
+        acc[p][0] += 1
+    for entries in m["lists"].values():
+        for sid, _, _ in entries:
+            if sid in part:
+                acc[part[sid]][1] += 1
+    want = sorted(((k, a[0], a[1]) for k, a in acc.items()), key=repr)
+    assert sorted((tuple(r) for r in reports.partition_balance(spark, tables).collect()), key=repr) == want
