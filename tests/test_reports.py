@@ -436,3 +436,21 @@ def test_partition_balance(spark, tables, m):
                 acc[part[sid]][1] += 1
     want = sorted(((k, a[0], a[1]) for k, a in acc.items()), key=repr)
     assert sorted((tuple(r) for r in reports.partition_balance(spark, tables).collect()), key=repr) == want
+
+
+def test_as_of_views_equal_replay_up_to_t(spark, tables, feeds):
+    from tidings.plans import core
+
+    seqs = sorted(r["seq"] for rows in feeds.values() for r in rows)
+    t = seqs[len(seqs) // 2]
+    cut = {k: [r for r in v if r["seq"] <= t] for k, v in feeds.items()}
+    past = model.run(cut["post_feed"], cut["subscription_feed"], cut["subscriber_feed"])
+    lists = sorted((k, pos, sid, cat, since) for k, entries in past["lists"].items()
+                   for pos, (sid, cat, since) in enumerate(entries, start=1))
+    assert sorted(tuple(r) for r in core.subscriptions_as_of(spark, tables, t=t).collect()) == lists
+    posts = {r["id"]: (r["versions"], r["title"], r["category"], r["status"])
+             for r in core.post_snapshot_as_of(spark, tables, t=t).collect()}
+    assert posts == {k: (past["counts"][k], v["title"], v["category"], v["status"]) for k, v in past["posts"].items()}
+    profiles = {r["subscriber_id"]: (r["seq"], r["partition"])
+                for r in core.subscriber_snapshot_as_of(spark, tables, t=t).collect()}
+    assert profiles == {k: (v["seq"], v["partition"]) for k, v in past["profiles"].items()}
