@@ -454,3 +454,22 @@ def test_as_of_views_equal_replay_up_to_t(spark, tables, feeds):
     profiles = {r["subscriber_id"]: (r["seq"], r["partition"])
                 for r in core.subscriber_snapshot_as_of(spark, tables, t=t).collect()}
     assert profiles == {k: (v["seq"], v["partition"]) for k, v in past["profiles"].items()}
+
+
+def test_daily_reach_within_two_percent(spark, tables, m, post_ts):
+    exact = collections.defaultdict(set)
+    for d in m["deliveries"]:
+        exact[_utc(post_ts[d[0]]).date()].add(d[7])
+    got = {r[0]: r[1] for r in approx.approx_daily_reach(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for day, subs in exact.items():
+        assert abs(got[day] - len(subs)) <= 0.02 * len(subs)
+
+
+def test_deliveries_per_subscriber(spark, tables, m):
+    acc = collections.defaultdict(list)
+    for d in m["deliveries"]:
+        acc[d[7]].append((d[0], d[1]))
+    want = sorted((s, len(v), len({p for _, p in v}), min(q for q, _ in v), max(q for q, _ in v))
+                  for s, v in acc.items())
+    assert sorted(tuple(r) for r in reports.deliveries_per_subscriber(spark, tables).collect()) == want
