@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-PASSAGE_WORDS = 64       # at least; passages are as long as the longest item and overlap by half
-ITEM_BLOCKS = 32         # groups of items whose largest word scores are kept together
-THRESHOLD = 0.5          # share of an item's own best score that a passage must reach
+HALF_PASSAGE = 32        # words at least; two neighbouring halves are a passage, and the longest item fits into one
+ITEM_BLOCKS = 200         # groups of items whose largest word scores are kept together
+THRESHOLD = 0.7          # share of an item's own best score that a passage must reach
 OVERLAP = 0.8            # share of five-word sequences of question and answer found in the text
 SHINGLE = 5
 INDEX_ITEMS = 20_000     # items indexed at a time; larger benchmarks take several passes
@@ -58,7 +58,7 @@ class Index:
         texts = [words(text) for _, text in items]
         self.ids = [item for item, _ in items]
         self.parts = [[words(part) for part in question_and_answer(text)] for _, text in items]
-        self.passage = max(PASSAGE_WORDS, *map(len, texts), 1)
+        self.half = max([HALF_PASSAGE, *map(len, texts)])
         self.terms: dict[str, int] = {}
         postings: dict[int, dict[int, int]] = {}
         for item, tokens in enumerate(texts):
@@ -84,7 +84,6 @@ class Index:
         padded = np.full(self.blocks * self.size, np.inf)
         padded[:len(items)] = np.where(best > 0, self.needed, np.inf)
         self.least = padded.reshape(-1, self.size).min(1) if self.blocks else padded
-        self.top = self.highest.max(1) if self.blocks else np.zeros(1)
 
     def search(self, terms: np.ndarray) -> set[int]:
         """Items for which a passage with these terms scores at least their threshold."""
@@ -104,19 +103,17 @@ class Index:
         """Ids of the items whose question and answer overlap with the text."""
         tokens = words(text)
         terms = np.fromiter((self.terms.get(t, 0) for t in tokens), np.int64, len(tokens))
-        known = np.flatnonzero(terms)  # words that some item has; no others score
-        step = self.passage // 2
-        starts = np.arange(0, max(len(tokens) - step, 1), step)
-        first, last = np.searchsorted(known, [starts, starts + self.passage])
-        terms = terms[known]
+        at = np.flatnonzero(terms)  # words that some item has; no others score
+        if not len(at):
+            return []
+        size = len(self.terms) + 1
+        distinct = np.unique(at // self.half * size + terms[at])  # by half passage
+        halves, starts = np.unique(distinct // size, return_index=True)
+        reach = np.zeros((halves[-1] + 2, self.blocks), np.float32)
+        reach[halves] = np.add.reduceat(self.highest[distinct % size], starts)
         found: set[int] = set()
-        reach = np.concatenate([[0], np.cumsum(self.top[terms])])
-        likely = np.flatnonzero(reach[last] - reach[first] >= self.least.min(initial=np.inf))
-        if len(likely):
-            reach = np.concatenate([np.zeros((1, self.blocks)), np.cumsum(self.highest[terms], 0, float)])
-            likely = likely[(reach[last[likely]] - reach[first[likely]] >= self.least - 1e-6).any(1)]
-        for passage in likely:
-            found |= self.search(terms[first[passage]:last[passage]])
+        for half in np.flatnonzero((reach[:-1] + reach[1:] >= self.least - 1e-3).any(1)):  # else no item can pass
+            found |= self.search(terms[half * self.half:(half + 2) * self.half])
         return sorted(self.ids[i] for i in found if all(overlaps(part, tokens) for part in self.parts[i]))
 
 

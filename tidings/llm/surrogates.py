@@ -42,6 +42,8 @@ PATTERNS = {
     "surname": rf"(?=\p{{Lu}})(?<=(?<![{_WORD}])(?:{TITLES}|{_ALL_GIVEN})\.? )\p{{Lu}}[\p{{L}}'-]+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# A quick look that passes every text with personal data, and few others.
+HINT = rf"[@\d\p{{Lu}}](?:(?<=@)|(?<=\d)(?:\d\d|\.\d)|(?<=(?=(?:{TITLES}|{_ALL_GIVEN})\.? \p{{Lu}}).))"
 ROUNDS = 40  # after some rounds surrogates grow longer, so this many are never needed
 
 
@@ -140,8 +142,9 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", count: str = "n_re
     Other columns stay, whatever they hold; repeated rows stay repeated.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    clean = df.where(F.col(text).isNull() | ~F.col(text).rlike(ANY)).withColumn(count, F.lit(0).cast("long"))
-    dirty = materialize(df.where(F.col(text).rlike(ANY))
+    personal = F.when(F.col(text).rlike(HINT), F.col(text).rlike(ANY)).otherwise(False)
+    clean = df.where(~personal).withColumn(count, F.lit(0).cast("long"))
+    dirty = materialize(df.where(personal)
                         .select(F.struct(*df.columns).alias("row"), found.alias("values"),
                                 F.split(F.col(text), ANY, -1).alias("gaps"), F.monotonically_increasing_id().alias("at")),
                         "personal")
