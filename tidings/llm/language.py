@@ -68,13 +68,14 @@ class Model:
 
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
+        counts = counts.astype({"gram": "int64", "n": "int64"})
         self.tables: list[tuple[np.ndarray, np.ndarray]] = []   # by order: known sequences, cost by language
         self.escapes: list[tuple[np.ndarray, np.ndarray]] = []  # by order: known contexts, cost of escaping them
         for depth in range(ORDER + 1):
             level = counts[counts["depth"] == depth]
             keys = np.unique(level["gram"].to_numpy())
             seen = np.zeros((len(keys), len(self.langs)))
-            column = level["lang"].map({x: i for i, x in enumerate(self.langs)}).to_numpy()
+            column = level["lang"].map({x: i for i, x in enumerate(self.langs)}).to_numpy(np.int64)
             seen[np.searchsorted(keys, level["gram"].to_numpy()), column] = level["n"].to_numpy()
             contexts, at = np.unique(keys >> 8, return_inverse=True)
             total, kinds = np.zeros((2, len(contexts), len(self.langs)))
