@@ -33,6 +33,11 @@ CASES = [
     ("{bad", ("reject", "malformed")),
     ('{"id": "p1"', ("reject", "malformed")),
     ("[1, 2]", ("reject", "malformed")),
+    ('{"id": "p1"} trailing', ("reject", "malformed")),
+    ('{"id": "p1"}, {"id": "p2"}', ("reject", "malformed")),
+    ({"payload": {"after": '{"id": "p1"} x'}}, ("reject", "malformed")),
+    ({"id": "p1", "payload": "text"}, ("flat", "p1", None, None)),
+    ({"payload": "text"}, ("reject", "incomplete")),
     ("{'id': 'p1'}", ("reject", "malformed")),
     ({"payload": {"after": "{bad"}}, ("reject", "malformed")),
     ({"payload": {"patch": "[1]"}}, ("reject", "malformed")),

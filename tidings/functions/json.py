@@ -1,8 +1,8 @@
 """Column expressions for decoding JSON values with Spark's built-in parser.
 
-Values are parsed with ``from_json`` in permissive mode: a value that is not
-strict JSON of an object lands in the corrupt-record column instead of failing
-the job. Fields declared ``string`` keep Jackson's reading: a text value is
+A value is parsed with ``from_json`` as the only element of an array, so text
+before or after the object is noticed. What is not strict JSON of exactly one object
+gives null instead of failing the job. Fields declared ``string`` keep Jackson's reading: a text value is
 decoded, any other value becomes its JSON text (``7`` gives ``"7"``). Fields whose
 JSON type matters (ids, ``$set`` members) are declared ``variant``.
 """
@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-CORRUPT = "_corrupt"
+from pyspark.sql import types as T
 
 # Strict JSON as a standard parser reads it: no single quotes, no NaN/Infinity.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -30,13 +28,14 @@ def utf8_text(binary: Column) -> Column:
 
 
 def parse_object(text: Column, ddl: str) -> Column:
-    """Parse JSON text against ``ddl``; the struct also carries ``_corrupt``."""
-    return F.from_json(text, f"{ddl}, {CORRUPT} string", JSON_OPTIONS)
+    """Parse JSON text against ``ddl``; null unless it is exactly one JSON object."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType.fromDDL(ddl)), JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def is_object(parsed: Column) -> Column:
-    """True when the parsed text was one JSON object (empty text gives a null struct)."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the parsed text was one JSON object."""
+    return parsed.isNotNull()
 
 
 def vnull(v: Column) -> Column:

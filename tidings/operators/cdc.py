@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.json import (
-    is_object, settled, is_string_or_null, parse_object, unwrap_id, utf8_text, vnull, vtext,
+    is_object, settled, is_string_or_null, parse_object, unwrap_id, utf8_text, vmember, vnull, vtext,
 )
 
 POST_FIELDS = ("title", "text", "author", "category", "status")
 
 TOP_DDL = ("id string, title string, text string, author string, category string, status string, "
-           "payload struct<_id: variant, after: string, patch: string>")
+           "payload variant")
 DOC_DDL = "id variant, _id variant, title string, text string, author string, category string, status string"
 SET_MEMBERS = ("id", "_id") + POST_FIELDS
 PATCH_DDL = "`$set` struct<" + ", ".join(f"`{m}`: variant" for m in SET_MEMBERS) + ">"
@@ -63,9 +63,9 @@ def decode_posts(raw: DataFrame, patch_id_from_key: bool = False) -> DataFrame:
     d = raw.select("seq", "ts", "key", "value", utf8_text(F.col("value")).alias("__text"))
     d = d.withColumn("__top", parse_object(F.col("__text"), TOP_DDL))
     top = F.col("__top")
-    pid = top["payload"]["_id"]
-    after_txt = top["payload"]["after"]
-    patch_txt = top["payload"]["patch"]
+    pid = vmember(top["payload"], "_id")
+    after_txt = vtext(vmember(top["payload"], "after"))
+    patch_txt = vtext(vmember(top["payload"], "patch"))
 
     d = d.withColumn(
         "kind",

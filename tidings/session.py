@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
-import zipfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,37 +166,3 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
             st = it.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
-
-
-SHIPPED_CONF = "spark.tidings.shippedPackage"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas-based steps).
-
-    Zips the installed package once per session into the work folder and adds it
-    with ``addPyFile``, the programmatic form of ``--py-files``.
-    """
-    if spark.conf.get(SHIPPED_CONF, None):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_folder(fresh_dir(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tidings.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("tidings", os.path.relpath(full, package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(SHIPPED_CONF, archive)
-
-
-def local_folder(uri: str) -> str:
-    """A work-folder path as a local path for Python file APIs (``file:`` scheme only)."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        raise RuntimeError("shipping the package needs a local work folder; pass it with --py-files instead")
-    return uri

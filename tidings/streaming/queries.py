@@ -18,27 +18,21 @@ from tidings.operators.subscriptions import active_subscriptions
 from tidings.plans.enrich import DELIVERY_COLUMNS, STAGE_FORMAT
 from tidings.plans.incremental import RUN_COLUMNS
 from tidings.plans.state import VersionedFolder, save_tables
-from tidings.session import fresh_dir, run_key, ship_package, work_dir
-from tidings.sources.feeds import FEEDS, POST_FEED, SUBSCRIBER_FEED, feed_path, stream_feed
+from tidings.session import fresh_dir, run_key, work_dir
+from tidings.sources.feeds import FEEDS, POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, feed_path, stream_feed
 from tidings.streaming.enrichment import EnrichmentStream, batch_name, new_stream
 
-# How long a copy of a row may trail the original (arrival time) and still be
-# recognised; copies arriving later than this fall behind the watermark and are
-# dropped as late.
-DEDUP_DELAY = "48 hours"
-
-
-def _ran(spark: SparkSession, tables_dir: str, n: int = 4) -> EnrichmentStream:
-    """The streaming job over these tables, run until it has caught up.
+def _ran(spark: SparkSession, tables_dir: str, n: int = 4, feeds: tuple[str, ...] = FEEDS) -> EnrichmentStream:
+    """The streaming job over these tables, run until it has caught up; ``feeds`` narrows it to what a view needs.
 
     Its folder is keyed by the Spark application and a fingerprint of the input
     files, so the views below share one job within an application: a later view
     restarts the same query, which finds nothing new and leaves the committed
     output as it is.
     """
-    paths = [feed_path(tables_dir, f) for f in FEEDS]
-    out_dir = f"{work_dir(spark)}/streams/{STAGE_FORMAT}-{run_key(spark, paths)}-n{n}"
-    stream = EnrichmentStream.over_tables(spark, tables_dir, out_dir, n=n)
+    sources = {f: feed_path(tables_dir, f) for f in feeds}
+    out_dir = f"{work_dir(spark)}/streams/{STAGE_FORMAT}-{run_key(spark, list(sources.values()))}-n{n}"
+    stream = EnrichmentStream(spark, sources, out_dir, n=n)
     stream.run_to_end()
     return stream
 
@@ -70,14 +64,14 @@ def rejects_stream(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFram
 
 def active_subscriptions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subscription lists maintained by the stream, after its last batch."""
-    lists = _ran(spark, tables_dir).latest_state("lists")
+    lists = _ran(spark, tables_dir, feeds=(SUBSCRIPTION_FEED,)).latest_state("lists")
     return active_subscriptions(lists.withColumn("valid_to", F.lit(None).cast("long"))
                                 .withColumn("valid_to_ts", F.lit(None).cast("timestamp")))
 
 
 def live_audience_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members per subscription key ever seen, and the seq of its latest event."""
-    stream = _ran(spark, tables_dir)
+    stream = _ran(spark, tables_dir, feeds=(SUBSCRIPTION_FEED,))
     keys = stream.latest_state("keys")
     members = stream.latest_state("lists").groupBy("sub_key").agg(F.count(F.lit(1)).alias("members"))
     return (keys.join(members, "sub_key", "left")
@@ -95,9 +89,12 @@ def deliveries_per_minute_stream(spark: SparkSession, tables_dir: str, n: int =
 
 
 def _deduped(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed stream without replayed copies (identical rows with the same seq)."""
-    return (stream_feed(spark, path, max_files_per_trigger).withWatermark("ts", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    """A feed stream without replayed copies (rows with the same seq).
+
+    The seqs seen are kept in the state store for good, so no row is taken for a
+    copy, or dropped as late, because of its age.
+    """
+    return stream_feed(spark, path, max_files_per_trigger).dropDuplicates(["seq"])
 
 
 def _file_sink(df: DataFrame, path: str, progress: str) -> None:
@@ -157,87 +154,20 @@ def event_time_change_counts(spark: SparkSession, tables_dir: str, d: int = 3600
             .select("window_start", F.col("changes").cast("long").alias("changes")))
 
 
-POST_VERSION_SCHEMA = ("seq long, id string, version int, title string, text string, author string, "
-                       "category string, status string")
-POST_STATE_SCHEMA = ("title string, text string, author string, category string, status string, "
-                     "versions int, last_seq long")
-
-
-def merge_post_group(key, batches, state):
-    """Keyed state step: apply one micro-batch's changes of one post in seq order.
-
-    The state holds the merged fields, the version count and the last applied
-    seq; rows at or below it (replayed copies) are skipped. The merge itself is a
-    vectorised forward fill over the batch's rows, seeded with the stored fields.
-    """
-    import pandas as pd
-
-    fields = list(cdc.POST_FIELDS)
-    (post_id,) = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        *stored, versions, last_seq = state.get
-    else:
-        stored, versions, last_seq = [None] * len(fields), 0, None
-    rows = rows.sort_values("seq").drop_duplicates("seq")
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
-        return
-    seed = pd.DataFrame([dict(zip(fields, stored))], columns=fields)
-    merged = pd.concat([seed, rows[fields]], ignore_index=True).astype(object).ffill().iloc[1:]
-    out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "id": post_id,
-                        "version": versions + pd.RangeIndex(1, len(rows) + 1).to_numpy()})
-    for f in fields:
-        out[f] = merged[f].to_numpy()
-    last = out.iloc[-1]
-    state.update(tuple(None if pd.isna(last[f]) else last[f] for f in fields)
-                 + (int(last["version"]), int(last["seq"])))
-    yield out.astype({"version": "int32"}).where(out.notna(), None)
-
-
 def post_versions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post versions emitted as changes arrive, from per-post keyed streaming state.
-
-    The decoded change stream is grouped by post id; each group's state (merged
-    fields, version count, last applied seq) lives in Spark's state store for the
-    whole stream and never expires.
-    """
-    base = fresh_dir(spark, "versions-stream")
-    return versions_from_stream(spark, feed_path(tables_dir, POST_FEED), base)
+    """Post versions emitted as changes arrive."""
+    return versions_from_stream(spark, feed_path(tables_dir, POST_FEED), fresh_dir(spark, "versions-stream"))
 
 
 def versions_from_stream(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the keyed version stream over the post feed files in ``source`` until it
-    has caught up, appending to ``out_dir``; returns everything appended so far."""
-    ship_package(spark)
-    raw = stream_feed(spark, source, max_files_per_trigger)
-    changes = cdc.typed_changes(cdc.decode_posts(raw))
-    versions = changes.select("seq", "id", *cdc.POST_FIELDS).groupBy("id").applyInPandasWithState(
-        merge_post_group, POST_VERSION_SCHEMA, POST_STATE_SCHEMA, "append", "NoTimeout")
-    _file_sink(versions, f"{out_dir}/versions", f"{out_dir}/_progress")
-    return spark.read.parquet(f"{out_dir}/versions").select(
-        "seq", "id", "version", "title", "text", "author", "category", "status")
+    """Run the job over the post feed files in ``source`` alone until it has caught
+    up; returns all versions written to ``out_dir`` so far."""
+    stream = EnrichmentStream(spark, {POST_FEED: source}, out_dir, max_files_per_trigger=max_files_per_trigger)
+    stream.run_to_end()
+    return stream.output("versions").select("seq", "id", "version", *cdc.POST_FIELDS)
 
 
 def subscriber_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A live profile table: each micro-batch of the changelog stream is merged
-    into the stored table by key (replace, insert, or delete on a tombstone)."""
-    from tidings.operators import subscribers as subs
-    from tidings.plans import tables
-
-    base = fresh_dir(spark, "profiles-stream")
-    table_dir = f"{base}/table"
-    empty = spark.createDataFrame([], "subscriber_id string, seq bigint, name string, email string, "
-                                      "language string, tier string, partition int")
-    tables.create(spark, table_dir, empty, "seq")
-    decoded = subs.decode_subscribers(stream_feed(spark, feed_path(tables_dir, SUBSCRIBER_FEED)))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_profiles(spark, table_dir, subs.accepted_changes(batch))
-
-    query = (decoded.writeStream.foreachBatch(merge).option("checkpointLocation", f"{base}/_progress")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return tables.current(spark, table_dir).select(*TABLE_COLUMNS)
+    """The live profile table that the changelog stream maintains, after its last batch."""
+    return _ran(spark, tables_dir, feeds=(SUBSCRIBER_FEED,)).latest_state("profiles").select(*TABLE_COLUMNS)
