@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 256          # symbols encoded beyond the lookahead at a time
-WORD_CACHE = 1 << 19  # encoded words a task remembers
+WORD_CACHE = 1 << 18  # encoded words a task remembers
 DECODE_BLOCK = 1 << 16  # ids decoded at a time
 NEVER = 1 << 60
 
