@@ -2,7 +2,8 @@
 
 A table lives in a folder of committed snapshot versions (``plans.state``). An
 upsert reads the latest version, merges the batch by key and commits the result
-as the next version, named by the highest seq it reflects. Readers always see a
+as the next version, numbered in order. Batches may come in any order of ``seq``:
+profiles keep the newest change of each key, deletes included. Readers always see a
 complete version; a failed upsert leaves the previous version current. With a
 table format that supports MERGE the same merge would update files in place.
 """
@@ -16,41 +17,44 @@ from tidings.operators import posts, subscribers
 from tidings.plans.state import VersionedFolder, point_name, save_tables
 
 TABLE = "table"
+DELETED = "deleted"  # keys with the seq of their latest delete, so that no older change revives them
 
 
-def create(spark: SparkSession, table_dir: str, df: DataFrame, seq_col: str) -> DataFrame:
+def create(spark: SparkSession, table_dir: str, df: DataFrame) -> DataFrame:
     """Store ``df`` as the first version of a table."""
-    top = df.agg(F.max(seq_col)).first()[0] or 0
-    attempt = save_tables(VersionedFolder(spark, table_dir), point_name(top), {TABLE: df})
+    attempt = save_tables(VersionedFolder(spark, table_dir), point_name(0), {
+        TABLE: df, DELETED: spark.createDataFrame([], "subscriber_id string, deleted_seq bigint")})
     return spark.read.parquet(f"{attempt}/{TABLE}")
 
 
-def current(spark: SparkSession, table_dir: str) -> DataFrame:
+def current(spark: SparkSession, table_dir: str, table: str = TABLE) -> DataFrame:
     latest = VersionedFolder(spark, table_dir).latest()
     if latest is None:
         raise FileNotFoundError(f"no table in {table_dir}")
-    return spark.read.parquet(f"{latest[1]}/{TABLE}")
+    return spark.read.parquet(f"{latest[1]}/{table}")
 
 
-def _commit(spark: SparkSession, table_dir: str, merged: DataFrame, batch: DataFrame) -> DataFrame:
+def _commit(spark: SparkSession, table_dir: str, merged: DataFrame, deleted: DataFrame) -> DataFrame:
     folder = VersionedFolder(spark, table_dir)
-    latest = folder.latest()
-    top = batch.agg(F.max("seq")).first()[0]
-    if top is None or (latest is not None and point_name(top) <= latest[0]):
-        return current(spark, table_dir)
-    attempt = save_tables(folder, point_name(top), {TABLE: merged})
+    number = int(folder.latest()[0].rpartition("=")[2]) + 1
+    attempt = save_tables(folder, point_name(number), {TABLE: merged, DELETED: deleted})
     return spark.read.parquet(f"{attempt}/{TABLE}")
 
 
 def upsert_profiles(spark: SparkSession, table_dir: str, batch_changes: DataFrame) -> DataFrame:
     """Merge accepted subscriber changes into the stored profile table: insert,
     replace, or delete keys whose latest change is a tombstone."""
-    merged = subscribers.upsert(current(spark, table_dir), batch_changes.dropDuplicates(["seq"]))
-    return _commit(spark, table_dir, merged.select(*subscribers.TABLE_COLUMNS), batch_changes)
+    deleted = (current(spark, table_dir, DELETED)
+               .unionByName(batch_changes.where("deleted").select("subscriber_id", F.col("seq").alias("deleted_seq")))
+               .groupBy("subscriber_id").agg(F.max("deleted_seq").alias("deleted_seq")))
+    fresh = (batch_changes.dropDuplicates(["seq"]).join(deleted, "subscriber_id", "left")
+             .where(F.col("deleted_seq").isNull() | (F.col("seq") >= F.col("deleted_seq"))).drop("deleted_seq"))
+    merged = subscribers.upsert(current(spark, table_dir), fresh)
+    return _commit(spark, table_dir, merged.select(*subscribers.TABLE_COLUMNS), deleted)
 
 
 def upsert_posts(spark: SparkSession, table_dir: str, batch_changes: DataFrame) -> DataFrame:
     """Merge typed post changes into the stored ``merge_posts`` table; ids without
     changes keep their rows untouched."""
     merged = posts.upsert(current(spark, table_dir), batch_changes.dropDuplicates(["seq"]))
-    return _commit(spark, table_dir, merged.select(*posts.STATE_COLUMNS), batch_changes)
+    return _commit(spark, table_dir, merged.select(*posts.STATE_COLUMNS), current(spark, table_dir, DELETED))
