@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 256          # symbols encoded beyond the lookahead at a time
-WORD_CACHE = 1 << 18  # encoded words a task remembers
+WORD_CACHE = 1 << 17  # encoded words a task remembers
 DECODE_BLOCK = 1 << 16  # ids decoded at a time
 NEVER = 1 << 60
 
@@ -107,27 +107,29 @@ class Merger:
 
 
 class Tokenizer:
-    """Encoder and decoder for one tokenizer file."""
+    """Encoder and decoder for one tokenizer file; ``only_decodes`` leaves out what encoding needs."""
 
-    def __init__(self, spec: str):
-        self.spec = spec
+    def __init__(self, spec: str, only_decodes: bool = False):
         parts = json.loads(spec)
         model = parts["model"]
         if model["type"] != "BPE" or model.get("byte_fallback") or model.get("continuing_subword_prefix"):
             raise ValueError("only byte-level BPE files are supported")
         self.vocab: dict[str, int] = model["vocab"]
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        letters = byte_letters()
+        self.output, self.separator = self._output(parts["decoder"], letters)
+        if only_decodes:
+            del self.vocab
+            return
         self.normalise = [_normaliser(x) for x in _flat(parts["normalizer"], "normalizers")]
         self.pieces, self.spaceless = _splitter(_flat(parts["pre_tokenizer"], "pretokenizers"))
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
                                       or r"(?!)")
         suffix = model.get("end_of_word_suffix") or ""
-        letters = byte_letters()
         self.inner = [self.vocab[c] for c in letters]
         self.last = [self.vocab[c + suffix] for c in letters]
         merges, lengths, starts = self._merges(model["merges"], suffix)
         self.merger = Merger(merges, lengths, sufficient_lookahead(merges, starts, lengths))
-        self.output, self.separator = self._output(parts["decoder"], letters)
         self.words = Words(self)
 
     def _merges(self, listed: list, suffix: str):
@@ -166,7 +168,7 @@ class Tokenizer:
         for step in self.normalise:
             text = step(text)
         if len(self.words) > WORD_CACHE:
-            self.words.clear()
+            self.words.turn()
         return chain.from_iterable(map(self.words.__getitem__, text.split(" ") if self.spaceless else self.pieces(text)))
 
     def word(self, piece: str) -> list[int]:
@@ -190,8 +192,17 @@ class Words(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[str, list[int]] = {}
+
+    def turn(self) -> None:
+        """Start anew, but keep the present words at hand until the next turn."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> list[int]:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         pieces = self.tokenizer.pieces(word)
         ids = self.tokenizer.word(word) if pieces == [word] else [i for piece in pieces for i in self[piece]]
         self[word] = ids
@@ -254,7 +265,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "de
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer(spec.value)
+        tokenizer = Tokenizer(spec.value, only_decodes=True)
         for batch in batches:
             yield pd.Series(["" if x is None else tokenizer.decode(x.tolist()) for x in batch], dtype=object)
 
