@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 BLOCK = 256          # symbols encoded beyond the lookahead at a time
 WORD_CACHE = 1 << 17  # encoded words a task remembers
 DECODE_BLOCK = 1 << 16  # ids decoded at a time
+ROWS = 500           # texts whose results are handed back together
 NEVER = 1 << 60
 
 # GPT-2's split pattern, which byte-level pre-tokenizers apply unless told not to.
@@ -241,9 +242,13 @@ def _splitter(parts: list[dict]) -> tuple[Callable[[str], list[str]], bool]:
     return regex.compile(patterns[0]).findall, spaceless
 
 
-def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """Add the token ids of ``text`` as an array column ``ids`` (replacing one of that name).
 
+    With ``decoded``, a column of that name gets the text that the ids stand for,
+    from the same pass, so that the ids need not travel to a second worker.
+
     Null and empty texts get an empty array. Other columns stay; each row is
     encoded on its own, so repeated rows, nulls elsewhere and empty tables need
     no rule. No row moves: the work is one pass over the scan's partitions.
@@ -253,10 +258,21 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "i
     @F.pandas_udf("array<int>")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer(spec.value)
-        for batch in batches:
-            yield pd.Series([tokenizer.encode(text or "") for text in batch], dtype=object)
+        for part in _parts(batches):
+            yield pd.Series([tokenizer.encode(text or "") for text in part], dtype=object)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = Tokenizer(spec.value)
+        for part in _parts(batches):
+            coded = [tokenizer.encode(text or "") for text in part]
+            yield pd.DataFrame({"ids": pd.Series(coded, dtype=object),
+                                "decoded": pd.Series([tokenizer.decode(x.tolist()) for x in coded], dtype=object)})
 
-    return df.withColumn(ids, token_ids(F.col(text)))
+    if decoded is None:
+        return df.withColumn(ids, token_ids(F.col(text)))
+    return (df.withColumn("_coded", both_ways(F.col(text)))
+            .withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded"))
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -266,12 +282,19 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "de
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer(spec.value, only_decodes=True)
-        for batch in batches:
-            yield pd.Series(["" if x is None else tokenizer.decode(x.tolist()) for x in batch], dtype=object)
+        for part in _parts(batches):
+            yield pd.Series(["" if x is None else tokenizer.decode(x.tolist()) for x in part], dtype=object)
 
     return df.withColumn(text, decoded(F.col(ids)))
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller pieces, which bound what a task holds of its results."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.iloc[start:start + ROWS]
+
+
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

@@ -38,7 +38,7 @@ def surrogate_key() -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, word_tokenizer()), word_tokenizer())
+    coded = bpe.encode(docs, word_tokenizer(), decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _sha256(F.array_join("ids", " ")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
 
