@@ -218,7 +218,7 @@ def test_churn_model_beats_base_rate_on_held_out_days(spark, tables):
 
     model_loss = logloss([(r, r["p"]) for r in held])
     base_loss = logloss([(r, base) for r in held])
-    assert model_loss <= base_loss * 1.05
+    assert model_loss < base_loss
     assert live.count() == learn.unsubscribe_prediction(spark, tables).count()
 
 

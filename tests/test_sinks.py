@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from tidings.plans import sinks
+from tidings.plans import core, sinks
 from tidings.plans.enrich import Enrichment
 
 MEMBERS = {"id", "title", "text", "author", "category", "status", "subscriberId", "subscriptionCategory",
@@ -41,6 +41,20 @@ def test_round_trip(spark, tables):
     assert again == ids
 
 
+def test_job_writes_deliveries_and_quarantine(spark, tables):
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-", dir="/tmp"), "job")
+    returned = core.enrich_posts(spark, tables, path=out).collect()
+    written = [json.loads(r["value"]) for r in sinks.read_records(spark, f"{out}/deliveries").collect()]
+    keys = ("seq", "subscriberId", "subscriptionCategory", "title", "tier")
+    assert sorted((repr([v[k] for k in keys]) for v in written)) == sorted(
+        repr([r[k] for k in ("seq", "subscriber_id", "subscription_category", "title", "tier")]) for r in returned)
+    rejects = sorted(map(repr, core.feed_rejects(spark, tables).collect()))
+    assert rejects == sorted(map(repr, spark.read.parquet(f"{out}/quarantine").collect()))
+    core.subscription_scan(spark, tables, quarantine=f"{out}/subscriptions")
+    assert sorted(map(repr, spark.read.parquet(f"{out}/subscriptions").collect())) == [
+        r for r in rejects if "feed='subscription'" in r]
+
+
 def test_dedup_of_replayed_records(spark, tables):
     records = sinks.to_records(sinks.routed_deliveries(Enrichment.from_tables(spark, tables)))
     # A replayed write of one output partition.

@@ -7,7 +7,8 @@ Fan-out (versions x list members). Within a category, number the published
 versions 1, 2, 3 ... in seq order. A membership interval (valid_from, valid_to]
 then covers exactly the versions whose number lies in (lo, hi], where lo and hi
 count the category's versions before its two ends. Both counts come from one
-segmented running count over versions and interval ends, and each interval
+segmented running count over versions and interval ends (an interval that is
+still open reaches the category's last version), and each interval
 expands into exactly the version numbers it covers before an equi-join on
 (category, number). No pair is built that is not a delivery, and a hot category
 spreads over as many tasks as it has versions.
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 from tidings.operators.scan import carry_forward, time_bucket
 from tidings.operators.subscribers import PROFILE_FIELDS
 
-LATEST_SEQ = (1 << 63) - 1
-LATEST_BUCKET = 1 << 62
 # Version numbers an interval expands into, per generated array.
 EXPAND_CHUNK = 4096
 
@@ -51,11 +50,10 @@ def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60)
         F.array(
             F.struct(F.lit("lo").alias("side"), F.col("valid_from").alias("seq"),
                      time_bucket(F.col("valid_from_ts"), bucket_seconds).alias("bucket")),
-            F.struct(F.lit("hi").alias("side"), F.coalesce(F.col("valid_to"), F.lit(LATEST_SEQ)).alias("seq"),
-                     F.when(F.col("valid_to").isNull(), F.lit(LATEST_BUCKET))
-                      .otherwise(time_bucket(F.col("valid_to_ts"), bucket_seconds)).alias("bucket")),
+            F.struct(F.lit("hi").alias("side"), F.col("valid_to").alias("seq"),
+                     time_bucket(F.col("valid_to_ts"), bucket_seconds).alias("bucket")),
         ).alias("__ends"))
-    i_points = ends.select("__c", "__sid", "__cat", "__vf", F.explode("__ends").alias("e")).select(
+    i_points = ends.select("__c", "__sid", "__cat", "__vf", F.explode("__ends").alias("e")).where("e.seq IS NOT NULL").select(
         "__c", F.col("e.seq").alias("seq"), F.col("e.bucket").alias("__bucket"),
         F.lit(None).cast("timestamp").alias("__ts"), F.lit(0).alias("__w"),
         F.col("e.side").alias("__side"), "__sid", "__cat", "__vf")
@@ -65,10 +63,12 @@ def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60)
 
     ranks = counted.where(F.col("__side").isNull()).select("__c", F.col("__n").alias("__r"), "seq",
                                                           F.col("__ts").alias("ts"))
+    totals = versions.groupBy(F.col("category").alias("__c")).agg(F.count(F.lit(1)).alias("__all"))
     bounds = (counted.where(F.col("__side").isNotNull())
               .groupBy("__c", "__sid", "__cat", "__vf")
               .agg(F.max(F.when(F.col("__side") == "lo", F.col("__n"))).alias("__lo"),
                    F.max(F.when(F.col("__side") == "hi", F.col("__n"))).alias("__hi"))
+              .join(totals, "__c").withColumn("__hi", F.coalesce("__hi", "__all"))
               .where(F.col("__hi") > F.col("__lo")))
     # Expand (lo, hi] in chunks so no single array grows with a hot category.
     chunks = bounds.select("*", F.explode(F.sequence(F.col("__lo") + 1, F.col("__hi"), F.lit(EXPAND_CHUNK).cast("long")))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tidings.operators import cdc, posts, subscribers, subscriptions
 from tidings.operators.cdc import POST_FIELDS
+from tidings.plans import sinks
 from tidings.plans.enrich import DELIVERY_COLUMNS, REJECT_COLUMNS, Enrichment
+from tidings.session import fresh_dir
 from tidings.sources.feeds import POST_FEED, distinct_seq, scan_feed
 
 
@@ -46,9 +48,15 @@ def cdc_set_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_seq(cdc.set_patches(Enrichment.from_tables(spark, tables_dir).post_decoded))
 
 
-def subscription_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted subscription events: seq, ts, sub_key, subscriber_id, category, status."""
-    return Enrichment.from_tables(spark, tables_dir).subscription_events
+def subscription_scan(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted subscription events: seq, ts, sub_key, subscriber_id, category, status.
+
+    The others are written with their reason to ``quarantine`` (default: a new
+    folder below the work folder).
+    """
+    job = Enrichment.from_tables(spark, tables_dir)
+    distinct_seq(job.subscription_rejects).write.parquet(quarantine or fresh_dir(spark, "quarantine"))
+    return job.subscription_events
 
 
 def subscriber_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +170,16 @@ def route_partition(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFra
             .select("seq", "subscriber_id", "subscription_category", "raw_partition", "out_partition"))
 
 
-def enrich_posts(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
-    """The whole batch job: one routed delivery per published version and follower."""
-    return Enrichment.from_tables(spark, tables_dir, n=n).deliveries.select(*DELIVERY_COLUMNS)
+def enrich_posts(spark: SparkSession, tables_dir: str, n: int = 4, path: str | None = None) -> DataFrame:
+    """The whole batch job: one routed delivery per published version and follower.
+
+    Writes the deliveries as keyed JSON records with delivery ids to
+    ``path``/deliveries and everything unusable to ``path``/quarantine (default: a
+    new folder below the work folder), and returns the deliveries.
+    """
+    job = Enrichment.from_tables(spark, tables_dir, n=n)
+    sinks.write_outputs(job, path or fresh_dir(spark, "enriched"))
+    return job.deliveries.select(*DELIVERY_COLUMNS)
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:

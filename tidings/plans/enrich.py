@@ -132,6 +132,12 @@ class Enrichment:
         return self._stage(subscriptions.membership_intervals(self.subscription_events, self.bucket_seconds),
                            "intervals")
 
+    @cached_property
+    def subscription_rejects(self) -> DataFrame:
+        """Subscription rows that cannot be used, with a reason (replayed copies included)."""
+        return (self.subscription_decoded.where(F.col("reason").isNotNull())
+                .select(F.lit("subscription").alias("feed"), "seq", "reason", "key", "value"))
+
     # -- subscribers ---------------------------------------------------------
     @cached_property
     def subscriber_decoded(self) -> DataFrame:
@@ -196,12 +202,10 @@ class Enrichment:
         no_category = (self.published.where(F.col("category").isNull())
                        .select(F.lit("post").alias("feed"), "seq", F.lit("null_category").alias("reason"),
                                F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")))
-        sub_rows = (self.subscription_decoded.where(F.col("reason").isNotNull())
-                    .select(F.lit("subscription").alias("feed"), "seq", "reason", "key", "value"))
         prof_rows = (self.subscriber_decoded.where(F.col("reason").isNotNull())
                      .select(F.lit("subscriber").alias("feed"), "seq", "reason", "key", "value"))
         unroutable = (self.routed.where(F.col("out_partition").isNull())
                       .select(F.lit("delivery").alias("feed"), "seq", F.lit("null_partition").alias("reason"),
                               F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")))
-        raw_rows = distinct_seq(post_rows.unionByName(sub_rows).unionByName(prof_rows), ["feed", "seq"])
+        raw_rows = distinct_seq(post_rows.unionByName(self.subscription_rejects).unionByName(prof_rows), ["feed", "seq"])
         return raw_rows.unionByName(no_category).unionByName(unroutable)

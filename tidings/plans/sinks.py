@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.plans.enrich import Enrichment
+from tidings.plans.enrich import REJECT_COLUMNS, Enrichment
 from tidings.session import fresh_dir
 
 RECORD_SCHEMA = T.StructType([
@@ -50,8 +50,12 @@ def routed_deliveries(job: Enrichment) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write records as JSON lines, one folder per output partition."""
-    (records.repartition("out_partition").write.mode(mode).partitionBy("out_partition")
+    """Write records as JSON lines, one folder per output partition.
+
+    Large output partitions are split over several tasks, so the number of writers
+    grows with the data and not only with the number of partitions.
+    """
+    (records.hint("rebalance", F.col("out_partition")).write.mode(mode).partitionBy("out_partition")
      .option("compression", "gzip").json(path))
 
 
@@ -59,6 +63,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).json(path).select("key", "value", "out_partition")
 
 
+def write_outputs(job: Enrichment, path: str) -> None:
+    """Write the job's keyed records to ``path``/deliveries and all rejects to ``path``/quarantine."""
+    write_records(to_records(routed_deliveries(job)), f"{path}/deliveries")
+    job.rejects.select(*REJECT_COLUMNS).write.parquet(f"{path}/quarantine")
+
+
 def enriched_json_sink(spark: SparkSession, tables_dir: str, n: int = 4, path: str | None = None) -> DataFrame:
     """Run the job, write its deliveries as keyed JSON per output partition, and
     return what was written."""
