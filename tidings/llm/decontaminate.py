@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 K1, B = 1.2, 0.75
 HALF_PASSAGE = 32        # words at least; two neighbouring halves are a passage, and the longest item fits into one
 ITEM_BLOCKS = 200         # groups of items whose largest word scores are kept together
-THRESHOLD = 0.7          # share of an item's own best score that a passage must reach
+THRESHOLD = 0.5          # share of an item's own best score that a passage must reach: question or answer alone has it
 OVERLAP = 0.8            # share of five-word sequences of question and answer found in the text
 SHINGLE = 5
 INDEX_ITEMS = 20_000     # items indexed at a time; larger benchmarks take several passes
@@ -80,7 +80,7 @@ class Index:
             self.postings.append((found, score))
             np.maximum.at(self.highest[term], found // self.size, score)
             best[found] += score
-        self.needed = THRESHOLD * best
+        self.needed = THRESHOLD * best * (1 - 1e-5)  # rounding must not lose a part that has exactly half
         padded = np.full(self.blocks * self.size, np.inf)
         padded[:len(items)] = np.where(best > 0, self.needed, np.inf)
         self.least = padded.reshape(-1, self.size).min(1) if self.blocks else padded
