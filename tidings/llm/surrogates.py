@@ -43,7 +43,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A quick look that passes every text with personal data, and few others.
-HINT = rf"[@\d\p{{Lu}}](?:(?<=@)|(?<=\d)(?:\d\d|\.\d)|(?<=(?=(?:{TITLES}|{_ALL_GIVEN})\.? \p{{Lu}}).))"
+HINT = rf"[@\d\p{{Lu}}](?:(?<=@)|(?<=\d)[ .-]?\d|(?<=(?=(?:{TITLES}|{_ALL_GIVEN})\.? \p{{Lu}}).))"
 ROUNDS = 40  # after some rounds surrogates grow longer, so this many are never needed
 
 
