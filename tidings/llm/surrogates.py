@@ -14,14 +14,39 @@ from tidings.session import materialize
 
 # Given names by script and gender. A name is replaced by another of its row.
 GIVEN_NAMES = {
-    "latin_f": "Anna Clara Elena Emma Julia Laura Maria Marie Nora Olivia Sarah Sophie",
-    "latin_m": "Adam Daniel David James John Lucas Martin Michael Paul Peter Robert Thomas",
+    "latin_f": (
+        "Anna Clara Elena Emma Julia Laura Maria Marie Nora Olivia Sarah Sophie Jennifer Mary Patricia Linda "
+        "Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Emily Donna "
+        "Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley "
+        "Anne Ann Brenda Pamela Nicole Helen Samantha Katherine Catherine Christine Rachel Carolyn Janet "
+        "Diane Heather Julie Joyce Kelly Christina Joan Evelyn Judith Megan Alice Jane Martha Hannah "
+        "Jacqueline Lucy Ellen Fiona Claire Charlotte Isabelle Camille Chloé Céline Nathalie Valérie Sylvie "
+        "Françoise Monique Brigitte Aurélie Émilie Hélène Élodie Juliette Léa Manon Pauline Mathilde Sabine "
+        "Petra Monika Ursula Claudia Katharina Susanne Heike Renate Ingrid Gisela Anja Katja Silke Birgit "
+        "Greta Johanna Lena Carmen Ana Isabel Lucía Marta Cristina Pilar Teresa Rosa Beatriz Raquel Sofía "
+        "Paula Alicia Silvia Inés María Francesca Giulia Chiara Valentina"),
+    "latin_m": (
+        "Adam Daniel David James John Lucas Martin Michael Paul Peter Robert Thomas William Richard Joseph "
+        "Charles Christopher Matthew Anthony Donald Steven Andrew Kenneth George Joshua Kevin Brian Edward "
+        "Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott "
+        "Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Henry "
+        "Douglas Nathan Zachary Kyle Walter Harold Jeremy Ethan Carl Keith Roger Gerald Arthur Albert Philip "
+        "Simon Oliver Harry Hugh Ian Alan Neil Graham Mark Jean Pierre Michel Philippe Nicolas Julien Laurent "
+        "François Jacques Antoine Guillaume Olivier Christophe Sébastien Frédéric Stéphane Jérôme Étienne "
+        "Mathieu Louis Hugo Marcel Hans Jürgen Klaus Wolfgang Stefan Andreas Markus Matthias Uwe Bernd Dieter "
+        "Günter Heinz Karl Friedrich Johannes Tobias Florian Sebastian Felix Jan José Juan Carlos Luis Miguel "
+        "Javier Antonio Manuel Francisco Pedro Pablo Diego Fernando Alejandro Sergio Jorge Rafael Álvaro "
+        "Andrés Enrique Ramón Giovanni Marco Giuseppe Matteo Lorenzo"),
     "cyrillic_f": "Анна Галина Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     "cyrillic_m": "Алексей Андрей Борис Дмитрий Иван Михаил Николай Олег Павел Сергей",
     "greek_f": "Αθηνά Άννα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία Χριστίνα",
     "greek_m": "Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παύλος Πέτρος",
 }
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora|Г-н|Г-жа|Κύριος|Κυρία"
+TITLES = ("Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Doctor|Sir|Herrn|Herr|Frau|Mme|Mlle|Monsieur|Madame|Docteur|Señorita|Señora|Señor|"
+          "Sra|Sr|Doctora|Г-н|Г-жа|Κύριος|Κυρία")
+# Capitalised words that follow a title or given name without being a surname.
+NO_SURNAMES = ("The|And|But|He|She|It|They|We|You|In|On|At|For|Of|To|Is|Was|Der|Die|Das|Und|Ich|Sie|Er|Le|Les|Et|Il|Elle|El|Los|Las|"
+               "President|Minister|Chairman|Speaker|Street|Road|Avenue|University|College|Hospital|Island")
 # Syllables that surrogate surnames are built from, by script.
 SYLLABLES = {
     "latin": "ba be da do fa ga hol ka ke la lin ma mer na no pa ra ro sa ter va vel wen zi",
@@ -37,13 +62,20 @@ PATTERNS = {
     "iban": rf"(?<![{_WORD}])[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![{_WORD}])",
     "card": rf"(?<![{_WORD}])(?:\d[ -]?){{12,18}}\d(?![{_WORD}])",
     "national_id": rf"(?<![{_WORD}])\d{{3}}-\d{{2}}-\d{{4}}(?![{_WORD}])",
-    "phone": rf"(?<![{_WORD}])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?![{_WORD}])",
-    "given": rf"(?=\p{{Lu}})(?<![{_WORD}])(?:{_ALL_GIVEN})(?= \p{{Lu}}\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<![{_WORD}])(?:{TITLES}|{_ALL_GIVEN})\.? )\p{{Lu}}[\p{{L}}'-]+",
+    "phone": (rf"(?<![{_WORD}])(?:\+(?:\d(?: ?\(|\) ?|[ ./-])?){{7,14}}\d"  # any country's, with its code
+              r"|(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+              r"|0\d(?<gap>[ .-])\d\d(?:\k<gap>\d\d){3}"  # 01 23 45 67 89
+              r"|(?:0\d{2,4}|\(0\d{1,4}\))[ /-]{1,2}\d{3,4}[ -]?\d{3,5}"  # 030 12345678, 020 7946 0958
+              rf"|[6-9]\d\d(?: \d{{3}} \d{{3}}| \d\d \d\d \d\d))(?![{_WORD}])"),  # 912 345 678
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# A quick look that passes every text with personal data, and few others.
-HINT = rf"[@\d\p{{Lu}}](?:(?<=@)|(?<=\d)[ .-]?\d|(?<=(?=(?:{TITLES}|{_ALL_GIVEN})\.? \p{{Lu}}).))"
+VALUES = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# A quick look that passes every text with one of these values.
+HINT = r"@|\d(?: ?\(|\) ?|[ ./-])?\d"
+_PART = (rf"(?!(?:{NO_SURNAMES})(?![{_WORD}]))\p{{Lu}}(?:\p{{L}}+(?:['’-]\p{{Lu}}\p{{L}}+)*|['’]\p{{Lu}}\p{{L}}+)(?![{_WORD}])")
+_NEXT = r"(?: (?:\p{Lu}\.|van|von|der|den|de|da|del|della|di|du|dos|la|le))* "
+# All words after a title, or given names and the word after them.
+NAME = (rf"(?=\p{{Lu}})(?<![{_WORD}])(?:(?:(?:{TITLES})\.? )*(?:{TITLES})\.?{_NEXT}{_PART}(?:{_NEXT}{_PART}){{0,2}}"
+        rf"|(?:{_ALL_GIVEN})(?:[ -](?:{_ALL_GIVEN}))*{_NEXT}{_PART})")
 ROUNDS = 40  # after some rounds surrogates grow longer, so this many are never needed
 
 
@@ -56,7 +88,7 @@ def kind_of(value: Column) -> Column:
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "national_id")
             .when((digits >= 13) & ~value.startswith("+"), "card")
             .when(digits > 0, "phone")
-            .when(value.rlike(f"^(?:{_ALL_GIVEN})$"), "given")
+            .when(value.isin(_ALL_GIVEN.split("|")), "given")
             .otherwise("surname"))
 
 
@@ -129,6 +161,15 @@ def assign(values: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"surrogates still clash after {ROUNDS} rounds")
 
 
+def patterns(text: Column) -> Column:
+    """What to replace in a text: all values, and each word of the names it holds, wherever else it stands alone."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda name: F.regexp_extract_all(
+        F.regexp_replace(name, rf"^(?:(?:{TITLES})\.? )+", ""), F.lit(_PART), F.lit(0)))
+    words = F.sort_array(F.array_distinct(F.flatten(names)), asc=False)  # a double name before its first half
+    return F.when(F.size(words) > 0, F.concat(F.lit(rf"{VALUES}|(?=\p{{Lu}})(?<![{_WORD}])(?:"), F.array_join(words, "|"),
+                                              F.lit(rf")(?![{_WORD}])"))).otherwise(VALUES)
+
+
 def _cased(surrogate: Column, value: Column) -> Column:
     return (F.when((value == F.upper(value)) & (value != F.lower(value)), F.upper(surrogate))
             .when(value.rlike(r"^\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate))
@@ -139,15 +180,18 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", count: str = "n_re
 
     Rows without personal data keep their text as it is, null included, and never
     move. Values are compared in lower case; the surrogate takes the value's case.
+    A name found once is replaced in the whole text, also where only a part of it stands.
     Other columns stay, whatever they hold; repeated rows stay repeated.
     """
-    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    personal = F.when(F.col(text).rlike(HINT), F.col(text).rlike(ANY)).otherwise(False)
+    personal = F.coalesce(F.when(F.col(text).rlike(HINT), F.col(text).rlike(VALUES)).otherwise(False)
+                          | F.col(text).rlike(NAME), F.lit(False))
     clean = df.where(~personal).withColumn(count, F.lit(0).cast("long"))
-    dirty = materialize(df.where(personal)
-                        .select(F.struct(*df.columns).alias("row"), found.alias("values"),
-                                F.split(F.col(text), ANY, -1).alias("gaps"), F.monotonically_increasing_id().alias("at")),
-                        "personal")
+    marked = materialize(df.where(personal).select(F.struct(*df.columns).alias("row"), patterns(F.col(text)).alias("pattern")),
+                         "patterns")
+    body = F.col(f"row.`{text}`")
+    dirty = materialize(marked.select("row", F.regexp_extract_all(body, F.col("pattern"), F.lit(0)).alias("values"),
+                                      F.split(body, F.col("pattern"), -1).alias("gaps"),
+                                      F.monotonically_increasing_id().alias("at")), "personal")
     mentions = dirty.select("at", F.posexplode("values").alias("place", "shown")).select(
         "at", "place", "shown", kind_of(F.col("shown")).alias("kind"), F.lower("shown").alias("value"))
     names = assign(mentions.select("kind", "value"), key)
