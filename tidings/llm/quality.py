@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import fsum
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,9 @@ from tidings.session import materialize
 
 BUCKETS = 1 << 18
 TRAINING_DOCS = 20_000   # about so many labelled documents are learned from
-CERTAINTY = 5.0          # standard errors that a ratio must lie from 1 to count
-LEAST_RATIO = 2.0        # and its least distance from 1 as a logarithm
-TEMPERATURE = 0.1        # scale of the sampling noise; 1 is plain importance resampling
-LEAST_WEIGHT = -5.0      # log ratio from which a document counts towards k
+CUT_PART = 5             # one in so many of them is left out of the ratios and sets the cut
+CERTAINTY = 3.0          # standard errors that a ratio must lie from 1 to count
+TEMPERATURE = 1.0        # scale of the sampling noise; 1 is plain importance resampling
 CACHE = 1 << 17
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 AGAIN = 6                # words of a phrase that is noted when it recurs in a document
@@ -59,6 +60,13 @@ def _bucket(feature: str) -> int:
     return xxhash.xxh64_intdigest(feature.encode("utf-8", "replace")) % BUCKETS
 
 
+class Model(NamedTuple):
+    """Log ratio of each hash bucket, and the log weight from which a document counts towards k."""
+
+    ratios: np.ndarray
+    cut: float
+
+
 class Weights(dict):
     """Log ratio of each n-gram, looked up by its hash when first met."""
 
@@ -74,17 +82,19 @@ class Weights(dict):
         return value
 
     def of(self, text: str | None) -> float:
-        return sum(map(self.__getitem__, features(text or "", self.shapes)))
+        """A text's log importance; each n-gram counts once, as in the fit."""
+        return fsum(map(self.__getitem__, set(features(text or "", self.shapes))))
 
 
 def fit(labelled: DataFrame, text: str = "text", wanted: str = "wanted", doc_id: str = "doc_id",
-        training_docs: int = TRAINING_DOCS) -> np.ndarray:
-    """Log ratio of target and raw probability for each hash bucket.
+        training_docs: int = TRAINING_DOCS) -> Model:
+    """Log ratio of target and raw probability for each hash bucket, and the cut that parts wanted from unwanted best.
 
     Learns from about ``training_docs`` rows, picked by a hash of their id, whose
     boolean ``wanted`` is set, copies once. N-grams are counted by documents, so
     that one long text cannot decide. Ratios not clearly different from 1 are 0, so that
-    rare words say nothing. Without wanted or unwanted rows all ratios are 0.
+    rare words say nothing. The cut comes from rows that the ratios were not learned
+    from. Without wanted or unwanted rows all ratios are 0.
     """
     rows = labelled.where(F.col(wanted).isNotNull() & F.col(text).isNotNull())
     share = training_docs / max(rows.count(), 1)
@@ -101,19 +111,30 @@ def fit(labelled: DataFrame, text: str = "text", wanted: str = "wanted", doc_id:
         used = np.flatnonzero(docs)
         yield pd.DataFrame({"bucket": used, "good": good_docs[used], "docs": docs[used]})
 
-    counts = (rows.where(draw < share).select(F.col(text).alias("text"), F.col(wanted).alias("wanted"))
-              .dropDuplicates(["text"]).mapInPandas(count, "bucket long, good long, docs long")
+    sample = materialize(rows.where(draw < share).select(F.col(text).alias("text"), F.col(wanted).alias("wanted"))
+                         .dropDuplicates(["text"]), "labelled")
+    left_out = F.pmod(F.xxhash64(F.lit("cut"), "text"), F.lit(CUT_PART)) == 0
+    counts = (sample.where(~left_out).mapInPandas(count, "bucket long, good long, docs long")
               .groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("docs").alias("docs"))
               .toPandas())  # at most BUCKETS rows
     ratios = np.zeros(BUCKETS)
     good, docs = counts["good"].to_numpy(float), counts["docs"].to_numpy(float)
-    common = docs >= max(20, docs.max(initial=0) / 20)
-    usual = float(np.median(good[common] / docs[common])) if common.any() else 1.0
+    usual = sample.where(~left_out).agg(F.avg(F.col("wanted").cast("int"))).first()[0] or 0.0
     if 0 < usual < 1:
         ratio = np.log((good + usual / 2) / (docs + 0.5) / usual)
         sure = np.abs(good / docs - usual) > CERTAINTY * np.sqrt(usual * (1 - usual) / docs)
-        ratios[counts["bucket"]] = np.where(sure & (np.abs(ratio) > LEAST_RATIO), ratio, 0)
-    return ratios
+        ratios[counts["bucket"]] = np.where(sure, ratio, 0)
+    tried = weigh(sample.where(left_out), ratios).select("wanted", "log_weight").toPandas()  # a part of training_docs
+    return Model(ratios, best_cut(tried["log_weight"].to_numpy(float), tried["wanted"].to_numpy(bool)))
+
+
+def best_cut(weights: np.ndarray, wanted: np.ndarray) -> float:
+    """The weight from which the share of wanted texts exceeds that of unwanted ones most; 0 if either has none."""
+    if wanted.all() or not wanted.any():
+        return 0.0
+    cuts = np.unique(weights)
+    above = [1 - np.searchsorted(np.sort(weights[part]), cuts) / part.sum() for part in (wanted, ~wanted)]
+    return float(cuts[np.argmax(above[0] - above[1])])
 
 
 def weigh(df: DataFrame, ratios: np.ndarray, text: str = "text", name: str = "log_weight") -> DataFrame:
@@ -129,20 +150,20 @@ def weigh(df: DataFrame, ratios: np.ndarray, text: str = "text", name: str = "lo
     return df.withColumn(name, log_weight(F.col(text)))
 
 
-def resample(df: DataFrame, ratios: np.ndarray, text: str = "text", doc_id: str = "doc_id", k: int | None = None,
+def resample(df: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id", k: int | None = None,
              temperature: float = TEMPERATURE, seed: int = 7) -> DataFrame:
     """One row per document: ``doc_id``, ``log_weight`` and whether it was drawn (``kept``).
 
     Draws ``k`` documents, by default as many as have a log weight of at least
-    ``LEAST_WEIGHT``. The noise comes from a hash of the id and text, so repeated
+    the model's cut. The noise comes from a hash of the id and text, so repeated
     rows are drawn or left together but for ties at the cut. Rows may lack an id;
     other columns play no part.
     """
     weighed = materialize(
-        weigh(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), ratios)
+        weigh(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model.ratios)
         .select("doc_id", "log_weight", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "weights")
     if k is None:
-        k = weighed.where(F.col("log_weight") >= LEAST_WEIGHT).count()
+        k = weighed.where(F.col("log_weight") >= model.cut).count()
     uniform = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / float(1 << 52)
     gumbel = -F.log(-F.log(uniform))
     ranked = number_rows(weighed.withColumn("_rank", F.col("log_weight") / temperature + gumbel),
