@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import bpe, decontaminate, fingerprints, language, quality, repeats, secrets, simhash, surrogates
+from tidings.llm import (
+    bpe, copied_text, decontaminate, fingerprints, language, quality, repeats, secrets, simhash, surrogates, whitening,
+)
 from tidings.llm.ordering import number_rows
 
 KEY_VARIABLE = "TIDINGS_SURROGATE_KEY"
@@ -132,3 +134,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.find_contamination(docs, _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.size("items").cast("long").alias("n_items"), "items")
+
+
+def without_copied_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    kept = copied_text.remove_copied(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates, one row for each component."""
+    vectors = whitening.whiten(_table(spark, folder, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "of")
+    return vectors.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", F.col("of.whitened").alias("whitened"),
+        F.col("of.explained").alias("explained"), "identity_error")
