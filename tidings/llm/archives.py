@@ -31,7 +31,7 @@ BATCH = 500
 INDEX = ("file string, record_id string, url string, date string, warc_type string, payload_bytes long, "
          "payload_digest string")
 WARC = ("file string, record_id string, url string, date timestamp, record_type string, payload_bytes long, "
-        "payload_digest string, refers_to string, refers_to_date timestamp, http_head string, payload binary")
+        "payload_digest string, refers_to string, refers_to_url string, refers_to_date timestamp, http_head string, payload binary")
 
 
 def open_input(path: str) -> BinaryIO:
@@ -144,12 +144,12 @@ def index_arcs(files: DataFrame) -> DataFrame:
 def revisits(index: DataFrame) -> DataFrame:
     """Records whose payload an earlier one has too, with that one as ``original``.
 
-    Of equal payloads of at least ``REVISIT_BYTES`` the first by date, then record
-    id, is the original. Copies are counted per digest before they are joined.
+    Of equal payloads of at least ``REVISIT_BYTES`` the first by date, then
+    address and record id, is the original. Copies are counted per digest before they are joined.
     """
     pages = index.where((F.col("warc_type") == "response") & (F.col("payload_bytes") >= REVISIT_BYTES))
     first = pages.groupBy("payload_digest").agg(
-        F.min(F.struct("date", "record_id", "url")).alias("original"), F.count("*").alias("n")).where("n > 1")
+        F.min(F.struct("date", "url", "record_id")).alias("original"), F.count("*").alias("n")).where("n > 1")
     return (pages.join(first, "payload_digest").where(F.col("record_id") != F.col("original.record_id"))
             .select("file", "record_id", "original"))
 
@@ -205,6 +205,7 @@ def read_warcs(files: DataFrame) -> DataFrame:
                 rows.append((path, headers["WARC-Record-ID"].strip("<>"), headers.get("WARC-Target-URI"),
                              pd.Timestamp(headers["WARC-Date"]), headers["WARC-Type"], size, digest,
                              headers["WARC-Refers-To"].strip("<>") if revisit else None,
+                             headers.get("WARC-Refers-To-Target-URI") if revisit else None,
                              pd.Timestamp(headers["WARC-Refers-To-Date"]) if revisit else None,
                              head.decode("utf-8", "replace"), None if revisit else payload))
                 if len(rows) >= BATCH:

@@ -7,8 +7,8 @@ own fingerprint, without the rest of the text.
 
 The vector has two parts. ``EXACT`` lanes hold hashes of the whole paragraph and
 decide equality. The others hold one bit for each hash bit of every phrase (up to
-four words, counted from the paragraph's start), four bits to a lane, 15 places
-apart, so that sums keep 60 counters; from two fingerprints' counters follows how
+four words, counted from the paragraph's start), two bits to a lane, 30 places
+apart, so that sums keep 60 counters that no text is long enough to overflow; from two fingerprints' counters follows how
 many phrases they share.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 MODULUS = (1 << 60) - 1  # as a mask: lanes are kept modulo 2**60
 EXACT = 3
-PLACES = 15              # bits of a counter; a lane has four
-COUNTERS = sum(1 << (PLACES * i) for i in range(4))
+PLACES = 30              # bits of a counter; a lane has two
+COUNTERS = 1 | 1 << PLACES
 PHRASE = r"\S+(?:[^\S\n]+\S+){0,3}"
 
 
@@ -69,7 +69,7 @@ def signature(lanes: Column) -> Column:
     half, full = 1 << (PLACES - 1), 1 << PLACES
     centred = [F.pmod(2 * F.shiftrightunsigned(lanes[EXACT + lane], PLACES * i).bitwiseAND(F.lit(full - 1)) - size
                       + half, F.lit(full)) - half
-               for lane in range(PLACES) for i in range(4)]
+               for lane in range(PLACES) for i in range(2)]
     return F.array(*(x.cast("double") for x in centred))
 
 

@@ -6,7 +6,9 @@ also ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_id, text).
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets as secret_numbers
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,13 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@functools.cache
 def surrogate_key() -> str:
-    """The secret under which surrogates are drawn; set it in the environment for real use."""
-    return os.environ.get(KEY_VARIABLE, "unset")
+    """The secret under which surrogates are drawn: from the environment, else a new random one for this process.
+
+    Set it where surrogates must stay the same from one run to the next.
+    """
+    return os.environ.get(KEY_VARIABLE) or secret_numbers.token_hex(32)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

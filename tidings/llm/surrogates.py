@@ -7,6 +7,8 @@ other and against all real values, and those that clash are drawn anew.
 
 from __future__ import annotations
 
+import hmac
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ _ALL_GIVEN = "|".join(GIVEN_NAMES.values()).replace(" ", "|")
 _WORD = r"\p{L}\p{N}"
 # What each kind looks like; where several match at one place, the first is taken.
 PATTERNS = {
-    "email": rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]{{1,64}}@[{_WORD}-]{{1,63}}(?:\.[{_WORD}-]{{1,63}})+",
+    "email": rf"(?<![{_WORD}._%+-])[{_WORD}._%+-]{{1,64}}@[{_WORD}-]{{1,63}}(?:\.[{_WORD}-]{{1,63}})++",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",
     "iban": rf"(?<![{_WORD}])[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![{_WORD}])",
     "card": rf"(?<![{_WORD}])(?:\d[ -]?){{12,18}}\d(?![{_WORD}])",
@@ -71,11 +73,14 @@ PATTERNS = {
 VALUES = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A quick look that passes every text with one of these values.
 HINT = r"@|\d(?: ?\(|\) ?|[ ./-])?\d"
-_PART = (rf"(?!(?:{NO_SURNAMES})(?![{_WORD}]))\p{{Lu}}(?:\p{{L}}+(?:['’-]\p{{Lu}}\p{{L}}+)*|['’]\p{{Lu}}\p{{L}}+)(?![{_WORD}])")
-_NEXT = r"(?: (?:\p{Lu}\.|van|von|der|den|de|da|del|della|di|du|dos|la|le))* "
-# All words after a title, or given names and the word after them.
-NAME = (rf"(?=\p{{Lu}})(?<![{_WORD}])(?:(?:(?:{TITLES})\.? )*(?:{TITLES})\.?{_NEXT}{_PART}(?:{_NEXT}{_PART}){{0,2}}"
-        rf"|(?:{_ALL_GIVEN})(?:[ -](?:{_ALL_GIVEN}))*{_NEXT}{_PART})")
+# Repeated groups are possessive (++, *+): they never give back a match, so they need no stack for long repetitions.
+_PART = (rf"(?!(?:{NO_SURNAMES})(?![{_WORD}]))\p{{Lu}}(?:\p{{L}}++(?:['’-]\p{{Lu}}\p{{L}}++(?![{_WORD}]))*+"
+         rf"|['’]\p{{Lu}}\p{{L}}++)(?![{_WORD}])")
+_NEXT = rf"(?: (?:\p{{Lu}}\.|(?:van|von|der|den|de|da|del|della|di|du|dos|la|le)(?![{_WORD}])))*+ "
+_TITLE, _GIVEN = (rf"(?:{words})(?![{_WORD}])" for words in (TITLES, _ALL_GIVEN))
+# All words after a title; or given names, two at least or with the word after them.
+NAME = (rf"(?=\p{{Lu}})(?<![{_WORD}])(?:{_TITLE}\.?(?: {_TITLE}\.?)*+{_NEXT}{_PART}(?:{_NEXT}{_PART}){{0,2}}"
+        rf"|{_GIVEN}(?:(?:[ -]{_GIVEN})++(?:{_NEXT}{_PART})?|{_NEXT}{_PART}))")
 ROUNDS = 40  # after some rounds surrogates grow longer, so this many are never needed
 
 
@@ -120,11 +125,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     surname = F.array_join(F.transform(F.sequence(F.lit(0), 2 + F.floor(attempt / 2).cast("int")), lambda i: F.get(
         syllables, F.conv(F.substr(seed, i * 4 + 1, F.lit(4)), 16, 10).cast("int") % F.size(syllables))), "")
     given = value
-    for names in GIVEN_NAMES.values():  # a keyed turn of the row: distinct names stay distinct
-        row = [name.lower() for name in names.split()]
-        turn = 1 + sum(map(ord, key)) % (len(row) - 1)
+    for names in GIVEN_NAMES.values():  # each takes the next one's place in a keyed order: distinct names stay distinct
+        row = sorted(names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         given = F.when(value.isin(row), F.element_at(F.create_map(*(
-            F.lit(x) for i, name in enumerate(row) for x in (name, row[(i + turn) % len(row)]))), value)).otherwise(given)
+            F.lit(x) for pair in zip(row, row[1:] + row[:1]) for x in pair)), value)).otherwise(given)
     return (F.when(kind == "email", F.concat(letters(local), longer, F.lit("@h"), host, F.lit(".example.com")))
             .when(kind == "ip", octets)
             .when(kind == "iban", F.concat(letters(value, keep=2), longer))
@@ -164,7 +168,7 @@ def assign(values: DataFrame, key: str) -> DataFrame:
 def patterns(text: Column) -> Column:
     """What to replace in a text: all values, and each word of the names it holds, wherever else it stands alone."""
     names = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda name: F.regexp_extract_all(
-        F.regexp_replace(name, rf"^(?:(?:{TITLES})\.? )+", ""), F.lit(_PART), F.lit(0)))
+        F.regexp_replace(name, rf"^(?:(?:{TITLES})\.? )++", ""), F.lit(_PART), F.lit(0)))
     words = F.sort_array(F.array_distinct(F.flatten(names)), asc=False)  # a double name before its first half
     return F.when(F.size(words) > 0, F.concat(F.lit(rf"{VALUES}|(?=\p{{Lu}})(?<![{_WORD}])(?:"), F.array_join(words, "|"),
                                               F.lit(rf")(?![{_WORD}])"))).otherwise(VALUES)
