@@ -35,6 +35,9 @@ CASES = [
     ("[1, 2]", ("reject", "malformed")),
     ('{"id": "p1"} trailing', ("reject", "malformed")),
     ('{"id": "p1"}, {"id": "p2"}', ("reject", "malformed")),
+    ('{"id": "p1"}]x', ("reject", "malformed")),
+    ('{"id": "p1"}, {"__end": true}] [', ("reject", "malformed")),
+    ("", ("reject", "malformed")),
     ({"payload": {"after": '{"id": "p1"} x'}}, ("reject", "malformed")),
     ({"id": "p1", "payload": "text"}, ("flat", "p1", None, None)),
     ({"payload": "text"}, ("reject", "incomplete")),
@@ -81,3 +84,11 @@ def test_patch_id_from_key_is_opt_in(spark):
     assert default == {1: (None, "missing_id"), 2: (None, "missing_id"), 3: (None, "missing_id")}
     opted = {r["seq"]: (r["id"], r["reason"]) for r in cdc.decode_posts(raw, patch_id_from_key=True).collect()}
     assert opted == {1: (h, None), 2: ("p9", None), 3: (None, "missing_id")}
+
+
+def test_text_after_a_closing_bracket_in_the_other_feeds(spark):
+    from tidings.operators import subscribers, subscriptions
+
+    raw = raw_rows(spark, [(1, "k", '{"subscriberId": "u", "category": "c"}]x'), (2, "k", '{"subscriberId": "u", "category": "c"}')])
+    for decode in (subscribers.decode_subscribers, subscriptions.decode_subscriptions):
+        assert {r["seq"]: r["reason"] for r in decode(raw).collect()} == {1: "malformed", 2: None}

@@ -1,18 +1,46 @@
-"""Stored tables give the same result whatever the order of the batches."""
+"""Stored tables give the same result whatever the order of the batches, and touch only what a batch concerns."""
 
 import tempfile
 
-from tidings.operators import subscribers
+import pytest
+from pyspark.sql import functions as F
+
+from tidings.operators import posts, seen, subscribers
 from tidings.plans import tables
 from tidings.plans.enrich import Enrichment
+from tidings.plans.state import part_of
+
 
+@pytest.fixture(scope="module")
+def job(spark, data_dir):
+    return Enrichment.from_tables(spark, f"{data_dir}/sf0.001")
 
-def test_older_batch_second(spark, data_dir):
-    changes = Enrichment.from_tables(spark, f"{data_dir}/sf0.001").profile_changes
-    want = subscribers.subscriber_table(changes).select(*subscribers.TABLE_COLUMNS)
+
+@pytest.mark.parametrize("kind", ["profiles", "posts"])
+def test_batches_in_any_order(spark, job, kind):
+    changes, upsert = {"profiles": (job.profile_changes, tables.upsert_profiles), "posts": (job.changes, tables.upsert_posts)}[kind]
+    want = (subscribers.subscriber_table(changes).select(*subscribers.TABLE_COLUMNS) if kind == "profiles"
+            else posts.merge_posts(changes))
     cut = changes.approxQuantile("seq", [0.5], 0.0)[0]
-    folder = tempfile.mkdtemp(prefix="profiles-", dir="/tmp")
-    tables.create(spark, folder, want.limit(0))
-    tables.upsert_profiles(spark, folder, changes.where(f"seq > {cut}"))
-    got = tables.upsert_profiles(spark, folder, changes.where(f"seq <= {cut}"))
+    folder = tempfile.mkdtemp(prefix=f"{kind}-", dir="/tmp")
+    for part in (f"seq > {cut}", f"seq <= {cut}", f"seq > {cut}"):  # the newer half first, and once more
+        got = upsert(spark, folder, changes.where(part))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+
+
+def test_untouched_parts_keep_their_files(spark, job):
+    folder = tempfile.mkdtemp(prefix="posts-", dir="/tmp")
+    tables.upsert_posts(spark, folder, job.changes.where("seq % 5 != 0"))
+    before = tables.stored(spark, folder)[tables.POSTS].folders
+    one = job.changes.where("seq % 5 = 0").first()
+    tables.upsert_posts(spark, folder, job.changes.where(F.col("seq") == one["seq"]))
+    after = tables.stored(spark, folder)[tables.POSTS].folders
+    touched = spark.range(1).select(part_of(F.lit(one["id"]))).first()[0]
+    assert len(before) > 5 and {part for part in after if after[part] != before.get(part)} == {touched}
+
+
+def test_memory_of_seen_rows(spark):
+    rows = spark.createDataFrame([(x,) for x in (0, 1, 7, 8, 32767, 32768, 100_000, 1 << 40)], "seq long")
+    memory = seen.merged(seen.seen(rows.where("seq < 9")), seen.seen(rows.where("seq > 7")))
+    asked = rows.unionByName(rows.select((F.col("seq") + 2).alias("seq"))).withColumn("bucket", F.lit("kept"))
+    assert sorted(r["seq"] for r in seen.unseen(asked.drop("bucket"), memory).collect()) == [2, 3, 9, 10, 32769, 32770, 100_002, (1 << 40) + 2]

@@ -1,7 +1,7 @@
 """Column expressions for decoding JSON values with Spark's built-in parser.
 
-A value is parsed with ``from_json`` as the only element of an array, so text
-before or after the object is noticed. What is not strict JSON of exactly one object
+A value is parsed with ``from_json`` as the first element of an array whose second
+one is the text's length, so text before or after the object is noticed. What is not strict JSON of exactly one object
 gives null instead of failing the job. Fields declared ``string`` keep Jackson's reading: a text value is
 decoded, any other value becomes its JSON text (``7`` gives ``"7"``). Fields whose
 JSON type matters (ids, ``$set`` members) are declared ``variant``.
@@ -20,6 +20,8 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+END = "__end"
+
 
 def utf8_text(binary: Column) -> Column:
     """Bytes as text, or null when they are not valid UTF-8."""
@@ -29,8 +31,9 @@ def utf8_text(binary: Column) -> Column:
 
 def parse_object(text: Column, ddl: str) -> Column:
     """Parse JSON text against ``ddl``; null unless it is exactly one JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType.fromDDL(ddl)), JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    schema = T.ArrayType(T.StructType(T.StructType.fromDDL(ddl).fields + [T.StructField(END, T.LongType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.length(text).cast("string"), F.lit("}]")), schema, JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == F.length(text)), F.get(parsed, F.lit(0)))
 
 
 def is_object(parsed: Column) -> Column:

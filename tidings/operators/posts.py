@@ -8,6 +8,8 @@ a version, so an edit of a published post is delivered again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,24 +78,22 @@ def merge_as_of(changes: DataFrame, t: int) -> DataFrame:
     return merge_posts(changes.where(F.col("seq") <= F.lit(t)))
 
 
-def upsert(stored: DataFrame, batch_changes: DataFrame) -> DataFrame:
-    """Merge a batch of typed changes into a stored ``merge_posts`` table by id.
+def saved_posts(changes: DataFrame) -> DataFrame:
+    """``merge_posts`` with ``fields``: each field's value and the seq of the change that set it.
 
-    Changes at or below an id's stored ``last_seq`` are already applied and are
-    skipped, so applying the same batch twice changes nothing. Ids without
-    changes keep their rows untouched.
+    With the seqs, rows of the same id merge in any order (``merge_saved``).
     """
-    applied = stored.select("id", F.col("last_seq").alias("__stored_seq"))
-    fresh = (batch_changes.join(applied, "id", "left")
-             .where(F.col("__stored_seq").isNull() | (F.col("seq") > F.col("__stored_seq")))
-             .drop("__stored_seq"))
-    delta = merge_posts(fresh)
-    s = stored.select("id", F.struct(*[c for c in STATE_COLUMNS if c != "id"]).alias("s"))
-    d = delta.select("id", F.struct(*[c for c in STATE_COLUMNS if c != "id"]).alias("d"))
-    j = s.join(d, "id", "full_outer")
-    cols = [
-        F.coalesce(F.col("d.last_seq"), F.col("s.last_seq")).alias("last_seq"),
-        (F.coalesce(F.col("s.versions"), F.lit(0)) + F.coalesce(F.col("d.versions"), F.lit(0))).cast("int").alias("versions"),
-    ]
-    cols += [F.coalesce(F.col(f"d.{f}"), F.col(f"s.{f}")).alias(f) for f in POST_FIELDS]
-    return j.select("id", *cols)
+    aggs = [F.max(F.when(F.col(f).isNotNull(), F.struct("seq", F.col(f).alias("value")))).alias(f) for f in POST_FIELDS]
+    return _shown(changes.groupBy("id").agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).cast("int").alias("versions"), *aggs))
+
+
+def merge_saved(*tables: DataFrame) -> DataFrame:
+    """One table from tables of ``saved_posts`` over different changes: each field keeps its newest value."""
+    rows = reduce(DataFrame.unionByName, tables)
+    return _shown(rows.groupBy("id").agg(F.max("last_seq").alias("last_seq"), F.sum("versions").cast("int").alias("versions"),
+                                         *[F.max(f"fields.{f}").alias(f) for f in POST_FIELDS]))
+
+
+def _shown(merged: DataFrame) -> DataFrame:
+    return merged.select("id", "last_seq", "versions", *[F.col(f"{f}.value").alias(f) for f in POST_FIELDS],
+                         F.struct(*POST_FIELDS).alias("fields"))

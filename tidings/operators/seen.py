@@ -1,0 +1,31 @@
+"""Memory of the rows already taken, as one bit per ``seq``.
+
+A row of 4 KB stands for 32,768 neighbouring seqs. Full and empty stretches
+compress to almost nothing, so the stored size follows the gaps between seqs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SCHEMA = "bucket bigint, bits binary"
+
+
+def seen(rows: DataFrame) -> DataFrame:
+    """The seqs of ``rows`` as bitmaps, one row per bucket."""
+    return rows.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits"))
+
+
+def merged(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def unseen(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose seq is not in the bitmaps."""
+    place = F.bitmap_bit_position("seq")
+    byte = F.conv(F.hex(F.substr("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (rows.withColumn("bucket", F.bitmap_bucket_number("seq")).join(bitmaps, "bucket", "left")
+            .where(F.col("bits").isNull() | ~is_set).select(rows.columns))

@@ -1,11 +1,11 @@
 """Stored current-state tables kept up to date by merging batches into them.
 
-A table lives in a folder of committed snapshot versions (``plans.state``). An
-upsert reads the latest version, merges the batch by key and commits the result
-as the next version, numbered in order. Batches may come in any order of ``seq``:
-profiles keep the newest change of each key, deletes included. Readers always see a
-complete version; a failed upsert leaves the previous version current. With a
-table format that supports MERGE the same merge would update files in place.
+A table lives in a folder of committed versions (``plans.state``), cut into parts by
+a hash of the key. An upsert reads and writes the parts that the batch touches and
+leaves the files of all others in place. Batches may come in any order of ``seq``
+and more than once: profiles keep the newest change of each key, deletes
+included; posts keep the newest value of each field, and the seqs already counted.
+Readers always see a complete version; a failed upsert leaves the previous one current.
 """
 
 from __future__ import annotations
@@ -13,48 +13,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators import posts, subscribers
-from tidings.plans.state import VersionedFolder, point_name, save_tables
+from tidings.operators import posts, seen, subscribers
+from tidings.plans.state import Change, PartedTable, VersionedFolder, parts_of, point_name, save_tables
+from tidings.session import materialize
 
-TABLE = "table"
-DELETED = "deleted"  # keys with the seq of their latest delete, so that no older change revives them
+PROFILES, POSTS, SEEN = "profiles", "posts", "seen"
+PROFILE_CHANGES = "subscriber_id string, seq bigint, deleted boolean, name string, email string, language string, tier string, partition int"
 
 
-def create(spark: SparkSession, table_dir: str, df: DataFrame) -> DataFrame:
-    """Store ``df`` as the first version of a table."""
-    attempt = save_tables(VersionedFolder(spark, table_dir), point_name(0), {
-        TABLE: df, DELETED: spark.createDataFrame([], "subscriber_id string, deleted_seq bigint")})
-    return spark.read.parquet(f"{attempt}/{TABLE}")
-
-
-def current(spark: SparkSession, table_dir: str, table: str = TABLE) -> DataFrame:
-    latest = VersionedFolder(spark, table_dir).latest()
-    if latest is None:
-        raise FileNotFoundError(f"no table in {table_dir}")
-    return spark.read.parquet(f"{latest[1]}/{table}")
+def stored(spark: SparkSession, table_dir: str) -> dict[str, PartedTable]:
+    """The current version's tables; none before the first upsert."""
+    folder = VersionedFolder(spark, table_dir)
+    latest = folder.latest()
+    return folder.parted(latest[0]) if latest else {}
 
 
-def _commit(spark: SparkSession, table_dir: str, merged: DataFrame, deleted: DataFrame) -> DataFrame:
+def _commit(spark: SparkSession, table_dir: str, changes: dict[str, Change]) -> None:
     folder = VersionedFolder(spark, table_dir)
-    number = int(folder.latest()[0].rpartition("=")[2]) + 1
-    attempt = save_tables(folder, point_name(number), {TABLE: merged, DELETED: deleted})
-    return spark.read.parquet(f"{attempt}/{TABLE}")
+    latest = folder.latest()
+    save_tables(folder, point_name(int(latest[0].rpartition("=")[2]) + 1 if latest else 0), {}, state=changes)
 
 
 def upsert_profiles(spark: SparkSession, table_dir: str, batch_changes: DataFrame) -> DataFrame:
-    """Merge accepted subscriber changes into the stored profile table: insert,
-    replace, or delete keys whose latest change is a tombstone."""
-    deleted = (current(spark, table_dir, DELETED)
-               .unionByName(batch_changes.where("deleted").select("subscriber_id", F.col("seq").alias("deleted_seq")))
-               .groupBy("subscriber_id").agg(F.max("deleted_seq").alias("deleted_seq")))
-    fresh = (batch_changes.dropDuplicates(["seq"]).join(deleted, "subscriber_id", "left")
-             .where(F.col("deleted_seq").isNull() | (F.col("seq") >= F.col("deleted_seq"))).drop("deleted_seq"))
-    merged = subscribers.upsert(current(spark, table_dir), fresh)
-    return _commit(spark, table_dir, merged.select(*subscribers.TABLE_COLUMNS), deleted)
+    """Merge accepted subscriber changes into the stored profile table, which is made if it is missing.
+
+    Insert, replace, or delete keys whose latest change is a tombstone. Deleted
+    keys stay stored as such, so that no older change revives them. Returns the profiles.
+    """
+    table = stored(spark, table_dir).get(PROFILES) or PartedTable(
+        spark, "subscriber_id", spark.createDataFrame([], PROFILE_CHANGES).schema)
+    batch = materialize(batch_changes.select(table.schema.names), "profile-changes")
+    parts = parts_of(batch.select("subscriber_id"))
+    rows = table.read(parts).unionByName(batch)
+    newest = rows.groupBy("subscriber_id").agg(F.max_by(F.struct(*table.schema.names[1:]), "seq").alias("r")).select("subscriber_id", "r.*")
+    _commit(spark, table_dir, {PROFILES: Change(table, newest, parts)})
+    return current_profiles(spark, table_dir)
+
+
+def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    return stored(spark, table_dir)[PROFILES].read().where("not deleted").select(*subscribers.TABLE_COLUMNS)
 
 
 def upsert_posts(spark: SparkSession, table_dir: str, batch_changes: DataFrame) -> DataFrame:
-    """Merge typed post changes into the stored ``merge_posts`` table; ids without
-    changes keep their rows untouched."""
-    merged = posts.upsert(current(spark, table_dir), batch_changes.dropDuplicates(["seq"]))
-    return _commit(spark, table_dir, merged.select(*posts.STATE_COLUMNS), current(spark, table_dir, DELETED))
+    """Merge typed post changes into the stored posts, which are made if they are missing. Returns the posts.
+
+    A change counts once however often it comes, and sets only fields that no newer one has set.
+    """
+    tables = stored(spark, table_dir)
+    known = tables.get(SEEN) or PartedTable(spark, "bucket", spark.createDataFrame([], seen.SCHEMA).schema)
+    batch = batch_changes.dropDuplicates(["seq"])
+    buckets = parts_of(batch.select(F.bitmap_bucket_number("seq")))
+    fresh = materialize(seen.unseen(batch, known.read(buckets)), "post-changes")
+    table = tables.get(POSTS) or PartedTable(spark, "id", posts.saved_posts(fresh).schema)
+    parts = parts_of(fresh.select("id"))
+    _commit(spark, table_dir, {
+        POSTS: Change(table, posts.merge_saved(table.read(parts), posts.saved_posts(fresh)), parts),
+        SEEN: Change(known, seen.merged(known.read(buckets), seen.seen(fresh)), buckets)})
+    return current_posts(spark, table_dir)
+
+
+def current_posts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return stored(spark, table_dir)[POSTS].read().select(*posts.STATE_COLUMNS)
