@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators import posts, seen, subscribers
+from tidings.operators import posts, subscribers
 from tidings.plans.state import Change, PartedTable, VersionedFolder, parts_of, point_name, save_tables
 from tidings.session import materialize
 
-PROFILES, POSTS, SEEN = "profiles", "posts", "seen"
+PROFILES, POSTS, COUNTED = "profiles", "posts", "counted"
 PROFILE_CHANGES = "subscriber_id string, seq bigint, deleted boolean, name string, email string, language string, tier string, partition int"
 
 
@@ -60,15 +60,15 @@ def upsert_posts(spark: SparkSession, table_dir: str, batch_changes: DataFrame)
     A change counts once however often it comes, and sets only fields that no newer one has set.
     """
     tables = stored(spark, table_dir)
-    known = tables.get(SEEN) or PartedTable(spark, "bucket", spark.createDataFrame([], seen.SCHEMA).schema)
+    counted = tables.get(COUNTED) or PartedTable(spark, "id", spark.createDataFrame([], "id string, seq bigint").schema)
     batch = batch_changes.dropDuplicates(["seq"])
-    buckets = parts_of(batch.select(F.bitmap_bucket_number("seq")))
-    fresh = materialize(seen.unseen(batch, known.read(buckets)), "post-changes")
-    table = tables.get(POSTS) or PartedTable(spark, "id", posts.saved_posts(fresh).schema)
-    parts = parts_of(fresh.select("id"))
-    _commit(spark, table_dir, {
-        POSTS: Change(table, posts.merge_saved(table.read(parts), posts.saved_posts(fresh)), parts),
-        SEEN: Change(known, seen.merged(known.read(buckets), seen.seen(fresh)), buckets)})
+    parts = parts_of(batch.select("id"))
+    known = counted.read(parts)
+    fresh = materialize(batch.join(known, ["id", "seq"], "left_anti"), "post-changes")
+    new = posts.saved_posts(fresh)
+    table = tables.get(POSTS) or PartedTable(spark, "id", new.schema)
+    _commit(spark, table_dir, {POSTS: Change(table, posts.merge_saved(table.read(parts), new), parts),
+                               COUNTED: Change(counted, known.unionByName(fresh.select("id", "seq")), parts)})
     return current_posts(spark, table_dir)
 
 

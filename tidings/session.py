@@ -102,6 +102,12 @@ def read_text(spark: SparkSession, uri: str) -> str | None:
         stream.close()
 
 
+def remove_own(spark: SparkSession, uri: str) -> None:
+    """Remove a folder that the caller has written in this same run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     if not exists(spark, uri):

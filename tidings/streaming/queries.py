@@ -16,11 +16,10 @@ from tidings.operators import cdc
 from tidings.operators.subscribers import TABLE_COLUMNS
 from tidings.operators.subscriptions import active_subscriptions
 from tidings.plans.enrich import DELIVERY_COLUMNS, STAGE_FORMAT
-from tidings.plans.incremental import RUN_COLUMNS
 from tidings.plans.state import VersionedFolder, save_tables
 from tidings.session import fresh_dir, run_key, work_dir
 from tidings.sources.feeds import FEEDS, POST_FEED, SUBSCRIBER_FEED, SUBSCRIPTION_FEED, feed_path, stream_feed
-from tidings.streaming.enrichment import EnrichmentStream, batch_name, new_stream
+from tidings.streaming.enrichment import EnrichmentStream, batch_name
 
 def _ran(spark: SparkSession, tables_dir: str, n: int = 4, feeds: tuple[str, ...] = FEEDS) -> EnrichmentStream:
     """The streaming job over these tables, run until it has caught up; ``feeds`` narrows it to what a view needs.
@@ -47,16 +46,6 @@ def enrich_posts_stream(spark: SparkSession, tables_dir: str, n: int = 4) -> Dat
     return out.select(*DELIVERY_COLUMNS)
 
 
-def resumable_enrichment(spark: SparkSession, tables_dir: str, n: int = 4, out_dir: str | None = None) -> DataFrame:
-    """Run the streaming job, stop it, restart it from its saved progress, and
-    return everything written across both runs."""
-    stream = new_stream(spark, tables_dir, n=n, out_dir=out_dir)
-    stream.run_to_end()
-    restarted = EnrichmentStream.over_tables(spark, tables_dir, stream.out_dir, n=n)
-    restarted.run_to_end()
-    return restarted.output("deliveries").select(*RUN_COLUMNS)
-
-
 def rejects_stream(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Everything the streaming job sent to its quarantine sink."""
     return _ran(spark, tables_dir, n).output("rejects").select("feed", "seq", "reason", "key", "value")
