@@ -26,6 +26,7 @@ BLOCK_BYTES = 8 << 20      # text cut together
 SHARD_BYTES = 2 << 20      # text of one suffix array
 TASK_BYTES = 128 << 20     # text of one task
 BASE = 0x9E3779B97F4A7C15  # the rolling hash's odd base, modulo 2**64
+STRING = np.dtype([("hash", np.uint64), ("digest", np.int64), ("first", np.int64)])
 LETTERS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)  # a random number for each byte
 
 
@@ -121,7 +122,7 @@ def remove_copied(df: DataFrame, text: str = "text", doc_id: str = "doc_id", len
 
     def fetch(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         body = dict(zip(texts["row"], texts["body"])) if len(wanted) else {}
-        return wanted[["shard", "anchor", "digest", "n", "split"]].assign(
+        return wanted[["shard", "anchor", "digest", "n", "pieces"]].assign(
             body=[body[row][start:start + size] for row, start, size in zip(wanted["row"], wanted["start"], wanted["size"])])
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
@@ -129,16 +130,25 @@ def remove_copied(df: DataFrame, text: str = "text", doc_id: str = "doc_id", len
         repeated, distinct_at, first = repeated_starts(part["body"].tolist(), part["n"].to_numpy(), length)
         starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         of = np.searchsorted(first, starts, "right") - 1
-        spans = pd.DataFrame({"segment": of, "first": starts - first[of], "last": ends - first[of], "string": None})
+        anchor, digest, pieces, texts = (part[name].to_numpy() for name in ("anchor", "digest", "pieces", "body"))
+        spans = pd.DataFrame({"anchor": anchor[of], "digest": digest[of], "first": starts - first[of], "last": ends - first[of]},
+                             dtype="Int64")  # whole numbers stay exact beside missing ones
         of = np.searchsorted(first, distinct_at, "right") - 1
-        split = part["split"].to_numpy()[of]
-        at, of = distinct_at[split], of[split]
-        texts = part["body"]
-        asked = pd.DataFrame({"segment": of, "first": np.where(repeated[at], -1, at - first[of]), "last": 0, "string": [
-            xxhash.xxh3_64_intdigest(texts[k][x:x + length]) - (1 << 63) for k, x in zip(of.tolist(), (at - first[of]).tolist())]})
-        both = pd.concat([spans.astype({"string": "Int64"}), asked.astype({"string": "Int64"})])
-        return both.assign(anchor=part["anchor"].to_numpy()[both["segment"]], digest=part["digest"].to_numpy()[both["segment"]])[
-            ["anchor", "digest", "first", "last", "string"]]
+        at, of = distinct_at[pieces[of] > 1], of[pieces[of] > 1]  # other shards may hold these strings too
+        place = at - first[of]
+        hashes = np.array([xxhash.xxh3_64_intdigest(texts[k][x:x + length]) for k, x in zip(of.tolist(), place.tolist())], np.uint64)
+        strings = np.empty(len(at), STRING)
+        strings["hash"], strings["digest"], strings["first"] = hashes, digest[of], np.where(repeated[at], -1, place)
+        asked = pd.DataFrame({"anchor": anchor[of], "bucket": (hashes % pieces[of].astype(np.uint64)).astype(np.int64)})
+        packed = [(*key, strings[rows].tobytes()) for key, rows in asked.groupby(["anchor", "bucket"]).indices.items()]
+        asked = pd.DataFrame(packed, columns=["anchor", "bucket", "strings"]).astype({"anchor": "Int64", "bucket": "Int64"})
+        return pd.concat([spans, asked])[["anchor", "digest", "first", "last", "bucket", "strings"]]
+
+    def match(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        strings = np.frombuffer(b"".join(part["strings"]), STRING)  # each shard names a string once
+        _, which, times = np.unique(strings["hash"], return_inverse=True, return_counts=True)
+        new = strings[(times[which] > 1) & (strings["first"] >= 0)]
+        return pd.DataFrame({"anchor": key[0], "digest": new["digest"], "first": new["first"], "last": new["first"] + 1})
 
     def cut(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         of_row = {row: part for row, part in spans.groupby("row")}
@@ -154,14 +164,13 @@ def remove_copied(df: DataFrame, text: str = "text", doc_id: str = "doc_id", len
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "kept", "removed"])
 
     bodies = dealt(docs, "row", "body").cogroup(
-        dealt(distinct, "row", "start", "size", shard, "anchor", "digest", "n", (F.col("pieces") > 1).alias("split"))).applyInPandas(
-        fetch, "shard long, anchor long, digest long, n long, split boolean, body binary")
+        dealt(distinct, "row", "start", "size", shard, "anchor", "digest", "n", "pieces")).applyInPandas(
+        fetch, "shard long, anchor long, digest long, n long, pieces long, body binary")
     compared = materialize(bodies.repartition(max(parts, shards * shard_bytes // TASK_BYTES), "shard").groupBy("shard").applyInPandas(
-        compare, "anchor long, digest long, first int, last int, string long"), "repeated-strings")
-    asked = compared.where("string is not null")
-    shared = asked.groupBy("anchor", "string").count().where("count > 1")  # each shard names a string once
-    spans = compared.where("string is null").select("anchor", "digest", "first", "last").unionAll(
-        asked.where("first >= 0").join(shared, ["anchor", "string"]).select("anchor", "digest", "first", F.col("first") + 1))
+        compare, "anchor long, digest long, first long, last long, bucket long, strings binary"), "repeated-strings")
+    spans = compared.where("strings is null").select("anchor", "digest", "first", "last").unionAll(
+        compared.where("strings is not null").groupBy("anchor", "bucket").applyInPandas(
+            match, "anchor long, digest long, first long, last long"))
     placed = found.join(spans, ["anchor", "digest"]).withColumns({
         "first": F.col("start") + F.col("first"), "last": F.col("start") + F.col("last") + length - 1})
     return dealt(docs, "row", "doc_id", "body").cogroup(dealt(placed, "row", "first", "last")).applyInPandas(
