@@ -1,6 +1,6 @@
 """Writing deliveries out, and cleaning up after an at-least-once writer.
 
-Output records look like the original output topic: the key is the subscriber
+Output records have the form of a message topic: the key is the subscriber
 id, the value a JSON object, and records are laid out in one folder per output
 partition. Every record carries a ``deliveryId`` derived from what identifies a
 delivery (version seq, subscriber id, subscription category), so a replayed
