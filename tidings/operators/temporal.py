@@ -13,8 +13,14 @@ expands into exactly the version numbers it covers before an equi-join on
 (category, number). No pair is built that is not a delivery, and a hot category
 spreads over as many tasks as it has versions.
 
-Profiles. Delivery rows and profile changes of a subscriber are merged in seq
-order and the latest (deleted, profile) is carried forward to each delivery.
+Positions. The same scan numbers a category's entries in append order. A version's
+audience is ranked in stretches of that order, each on its own; the sizes of the
+stretches before it give the rest, so no task sorts a whole audience.
+
+Profiles. A subscriber's profile changes are put on pages of consecutive changes.
+A row joins the one page whose range of seqs holds it and takes the last change
+there before its seq. The rows are shuffled once, by subscriber, and a subscriber
+with many changes and many rows does not pair them all.
 """
 
 from __future__ import annotations
@@ -27,9 +33,14 @@ from tidings.operators.subscribers import PROFILE_FIELDS
 
 # Version numbers an interval expands into, per generated array.
 EXPAND_CHUNK = 4096
+# Entries of a category, in append order, that one task ranks for a version.
+RANK_STRETCH = 4096
+# Profile changes of one subscriber on a page.
+PAGE_CHANGES = 64
 
 
-def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60,
+            rank_stretch: int = RANK_STRETCH) -> DataFrame:
     """One row per (version, list entry) whose interval covers the version's seq.
 
     ``versions``: seq, ts, category (non-null) of the published versions.
@@ -59,7 +70,7 @@ def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60)
         F.col("e.side").alias("__side"), "__sid", "__cat", "__vf")
     points = v_points.unionByName(i_points)
     counted = carry_forward(points, ["__c"], ["seq", "__side", "__sid", "__cat"], "__bucket",
-                            sums={"__n": F.col("__w")})
+                            sums={"__n": F.col("__w"), "__nth": F.when(F.col("__side") == "lo", 1)})
 
     ranks = counted.where(F.col("__side").isNull()).select("__c", F.col("__n").alias("__r"), "seq",
                                                           F.col("__ts").alias("ts"))
@@ -67,46 +78,45 @@ def fan_out(versions: DataFrame, intervals: DataFrame, bucket_seconds: int = 60)
     bounds = (counted.where(F.col("__side").isNotNull())
               .groupBy("__c", "__sid", "__cat", "__vf")
               .agg(F.max(F.when(F.col("__side") == "lo", F.col("__n"))).alias("__lo"),
-                   F.max(F.when(F.col("__side") == "hi", F.col("__n"))).alias("__hi"))
+                   F.max(F.when(F.col("__side") == "hi", F.col("__n"))).alias("__hi"),
+                   F.max(F.when(F.col("__side") == "lo", F.col("__nth"))).alias("__nth"))
               .join(totals, "__c").withColumn("__hi", F.coalesce("__hi", "__all"))
               .where(F.col("__hi") > F.col("__lo")))
     # Expand (lo, hi] in chunks so no single array grows with a hot category.
     chunks = bounds.select("*", F.explode(F.sequence(F.col("__lo") + 1, F.col("__hi"), F.lit(EXPAND_CHUNK).cast("long")))
                            .alias("__from"))
     covered = chunks.select(
-        "__c", "__sid", "__cat", "__vf",
+        "__c", "__sid", "__cat", "__vf", "__nth", F.floor(F.col("__nth") / rank_stretch).alias("__stretch"),
         F.explode(F.sequence(F.col("__from"), F.least(F.col("__from") + EXPAND_CHUNK - 1, F.col("__hi")))).alias("__r"))
-    pairs = covered.join(ranks, ["__c", "__r"], "inner")
-    w = Window.partitionBy("__c", "__r").orderBy("__vf", "__sid", "__cat")
-    return pairs.select(
+    stretch = ["__c", "__r", "__stretch"]
+    earlier = Window.partitionBy("__c", "__r").orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (covered.groupBy(*stretch).agg(F.count(F.lit(1)).alias("__size")).join(ranks, ["__c", "__r"])
+              .select(*stretch, "seq", "ts", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start")))
+    ranked = covered.withColumn("__place", F.row_number().over(Window.partitionBy(*stretch).orderBy("__nth")))
+    return ranked.join(starts, stretch).select(
         "seq", "ts", F.col("__c").alias("sub_key"), F.col("__sid").alias("subscriber_id"),
         F.col("__cat").alias("subscription_category"), F.col("__vf").alias("valid_from"),
-        F.row_number().over(w).alias("position"))
+        (F.col("__start") + F.col("__place")).cast("int").alias("position"))
 
 
-def attach_profiles(rows: DataFrame, profile_changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def attach_profiles(rows: DataFrame, profile_changes: DataFrame, bucket_seconds: int = 60,
+                    page_changes: int = PAGE_CHANGES) -> DataFrame:
     """Add to each row the subscriber's profile as it stood just before ``seq``.
 
-    ``rows``: at least seq, ts, subscriber_id, subscription_category.
-    ``profile_changes``: accepted subscriber changes (seq, ts, subscriber_id,
-    deleted, profile fields). Adds ``profile_state``: null when no profile existed
-    yet, else struct(seq, deleted, fields...).
+    ``rows``: at least seq and subscriber_id. ``profile_changes``: accepted
+    subscriber changes (seq, ts, subscriber_id, deleted, profile fields), one per
+    seq. Adds ``profile_state``: null when no profile existed yet, else
+    struct(seq, deleted, fields...).
     """
-    payload_cols = [c for c in rows.columns if c not in ("seq", "ts", "subscriber_id", "subscription_category")]
-    q = rows.select("seq", "ts", "subscriber_id", "subscription_category",
-                    F.struct(*payload_cols).alias("__payload") if payload_cols else F.lit(None).alias("__payload"),
-                    F.lit(None).cast("struct<seq:bigint,deleted:boolean,name:string,email:string,language:string,"
-                                     "tier:string,partition:int>").alias("__prof"),
-                    F.lit(True).alias("__query"))
-    p = profile_changes.select(
-        "seq", "ts", "subscriber_id", F.lit(None).cast("string").alias("subscription_category"),
-        F.lit(None).cast(q.schema["__payload"].dataType).alias("__payload"),
-        F.struct(F.col("seq"), F.col("deleted"), *[F.col(f) for f in PROFILE_FIELDS]).alias("__prof"),
-        F.lit(False).alias("__query"))
-    both = q.unionByName(p).withColumn("__bucket", time_bucket(F.col("ts"), bucket_seconds))
-    filled = carry_forward(both, ["subscriber_id"], ["seq", "subscription_category"], "__bucket",
-                           fills={"profile_state": F.col("__prof")})
-    out = filled.where("__query").select("seq", "ts", "subscriber_id", "subscription_category", "__payload",
-                                         "profile_state")
-    return out.select("seq", "ts", "subscriber_id", "subscription_category",
-                      *[F.col(f"__payload.{c}").alias(c) for c in payload_cols], "profile_state")
+    numbered = carry_forward(profile_changes.withColumn("__bucket", time_bucket(F.col("ts"), bucket_seconds)),
+                             ["subscriber_id"], ["seq"], "__bucket", sums={"__nth": F.lit(1)}, inclusive=False)
+    pages = (numbered.groupBy("subscriber_id", F.floor(F.col("__nth") / page_changes).alias("__page"))
+             .agg(F.sort_array(F.collect_list(F.struct("seq", "deleted", *PROFILE_FIELDS))).alias("__changes"),
+                  F.min("seq").alias("__first")))
+    following = F.lead("__first").over(Window.partitionBy("subscriber_id").orderBy("__page"))
+    pages = pages.select(F.col("subscriber_id").alias("__sid"), "__changes", "__first", following.alias("__next"))
+    on_page = ((F.col("subscriber_id") == F.col("__sid")) & (F.col("seq") > F.col("__first"))
+               & (F.col("__next").isNull() | (F.col("seq") <= F.col("__next"))))
+    known = F.filter("__changes", lambda change: change["seq"] < F.col("seq"))
+    return (rows.join(pages, on_page, "left")
+            .select(*rows.columns, F.try_element_at(known, F.lit(-1)).alias("profile_state")))
