@@ -13,12 +13,11 @@ once, as one table for each order, and a text is scored by array look-ups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.session import materialize
@@ -27,7 +26,7 @@ ORDER = 3
 TRAINING_DOCS = 2000     # about so many documents of each language are learned from
 BLOCK = 1 << 20          # bytes scored at a time
 UNKNOWN = "und"
-MAX_GRAMS = 400_000      # most frequent byte sequences kept of each order, over all languages
+MAX_GRAMS = 400_000      # byte sequences kept of each order; every language has an equal share
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -120,7 +119,9 @@ def train(df: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "
     """Learn a model from about ``training_docs`` documents of each language, picked by a hash of their id.
 
     Rows without a text or language teach nothing. The counts that reach the
-    driver are those of the ``MAX_GRAMS`` most frequent sequences of each order.
+    driver are at most ``MAX_GRAMS`` of each order: each language's most frequent
+    sequences, equally many for all, however few texts a language has. Of more than
+    1000 languages, the largest are learned.
     """
     known = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = known.groupBy(F.col(lang).alias("_lang")).agg((F.lit(float(training_docs)) / F.count("*")).alias("_share"))
@@ -128,9 +129,9 @@ def train(df: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "
     draw = F.pmod(F.xxhash64(F.lit("sample"), doc_id), F.lit(1 << 30)) / float(1 << 30)
     sample = known.join(F.broadcast(sizes), known[lang] == F.col("_lang")).where(draw < F.col("_share"))
     counts = materialize(count_contexts(sample, text, lang), "contexts")
-    top = [counts.where(F.col("depth") == d).orderBy(F.desc("n"), "gram", "lang").limit(MAX_GRAMS)
-           for d in range(ORDER + 1)]
-    return Model(reduce(DataFrame.unionAll, top).toPandas())
+    share = MAX_GRAMS // max(counts.select("lang").distinct().count(), 1)
+    place = F.row_number().over(Window.partitionBy("lang", "depth").orderBy(F.desc("n"), "gram"))
+    return Model(counts.withColumn("place", place).where(F.col("place") <= share).drop("place").toPandas())
 
 
 def predict(df: DataFrame, model: Model, text: str = "text", lang: str = "lang_pred",
@@ -153,5 +154,6 @@ def predict(df: DataFrame, model: Model, text: str = "text", lang: str = "lang_p
                 rows.append((model.langs[int(bits.argmin())], float(1 / odds.sum())))
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
-    return df.withColumn("_best", best(F.col(text))).withColumns(
-        {lang: F.col("_best.lang"), score: F.col("_best.score")}).drop("_best")
+    kept = [c for c in df.columns if c.lower() not in (lang.lower(), score.lower())]
+    return (df.select(F.struct(*kept).alias("row"), best(F.col(text)).alias("best"))
+            .select("row.*", F.col("best.lang").alias(lang), F.col("best.score").alias(score)))

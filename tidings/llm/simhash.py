@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.components import components
+from tidings.llm.components import components, with_lowest
 from tidings.session import materialize
 
 SEED = 42
@@ -88,6 +88,6 @@ def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     groups = components(links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     lowest = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).join(groups, "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
-    named = lowest.groupBy("component").agg(F.min("low").alias("component_id"))
-    return (prints.join(lowest.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
+    named = with_lowest(lowest, "component", "low", spread="fingerprint", name="component_id")
+    return (prints.join(named.select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
