@@ -61,3 +61,14 @@ def test_dedup_of_replayed_records(spark, tables):
     replayed = records.unionByName(records.where(records["out_partition"] == 1))
     assert sorted(tuple(r) for r in sinks.dedup_records(replayed).collect()) == sorted(
         tuple(r) for r in records.collect())
+
+
+def test_records_are_written_where_they_lie(spark):
+    rows = spark.range(0, 600, 1, 6).selectExpr("cast(id as string) key", "'{}' value", "cast(id % 3 as int) out_partition")
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-", dir="/tmp"), "records")
+    before = spark.conf.get(sinks.OPEN_FILES)
+    sinks.write_records(rows, out)
+    assert spark.conf.get(sinks.OPEN_FILES) == before
+    # Each of the six tasks writes its own file to each folder: nothing was shuffled.
+    assert [len([f for f in os.listdir(f"{out}/out_partition={p}") if f.endswith(".json.gz")]) for p in range(3)] == [6, 6, 6]
+    assert sorted(tuple(r) for r in sinks.read_records(spark, out).collect()) == sorted(tuple(r) for r in rows.collect())
