@@ -72,3 +72,10 @@ def test_records_are_written_where_they_lie(spark):
     # Each of the six tasks writes its own file to each folder: nothing was shuffled.
     assert [len([f for f in os.listdir(f"{out}/out_partition={p}") if f.endswith(".json.gz")]) for p in range(3)] == [6, 6, 6]
     assert sorted(tuple(r) for r in sinks.read_records(spark, out).collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_dedup_brings_records_together_by_version(spark):
+    rows = [("a", '{"deliveryId": "x", "seq": 1}', 0), ("b", '{"deliveryId": "y", "seq": 1}', 0)]
+    kept = sinks.dedup_records(spark.createDataFrame(rows * 2, sinks.RECORD_SCHEMA))
+    assert "hashpartitioning(__place" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, kept.collect())) == rows
