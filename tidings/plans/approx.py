@@ -20,20 +20,31 @@ from tidings.plans.enrich import DELIVERY_COLUMNS, Enrichment
 REACH_RSD = 0.01
 DAILY_RSD = 0.004
 PERCENTILE_ACCURACY = 10_000
+# Sketches built side by side for one day or category.
+SKETCHES_PER_GROUP = 8
+
+
+def _reach(deliveries: DataFrame, group: str, rsd: float) -> DataFrame:
+    """Estimated distinct subscribers per value of ``group``.
+
+    A sketch takes up to 100 KB, so rows are first brought together by group and a
+    share of the subscribers. Else every task would send a sketch of every group.
+    """
+    share = F.pmod(F.xxhash64("subscriber_id"), F.lit(SKETCHES_PER_GROUP))
+    return (deliveries.select(group, "subscriber_id").repartition(F.col(group), share).groupBy(group)
+            .agg(F.approx_count_distinct("subscriber_id", rsd).cast("double").alias("reach_estimate")))
 
 
 def approx_reach_per_category(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Estimated distinct subscribers reached per post category."""
     d = Enrichment.from_tables(spark, tables_dir, n=n).deliveries
-    return d.groupBy("category").agg(
-        F.approx_count_distinct("subscriber_id", REACH_RSD).cast("double").alias("reach_estimate"))
+    return _reach(d, "category", REACH_RSD)
 
 
 def approx_daily_reach(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Estimated distinct subscribers reached per UTC day of the version's arrival."""
     d = Enrichment.from_tables(spark, tables_dir, n=n).deliveries
-    return d.groupBy(utc_day(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct("subscriber_id", DAILY_RSD).cast("double").alias("reach_estimate"))
+    return _reach(d.withColumn("day", utc_day(F.col("ts"))), "day", DAILY_RSD)
 
 
 def approx_audience_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
