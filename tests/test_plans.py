@@ -1,6 +1,7 @@
 """Plan shape: no cartesian products, no nested-loop joins, no Python in batch jobs."""
 
 import os
+import re
 
 import pytest
 
@@ -45,3 +46,8 @@ def test_decoding_reads_only_needed_columns(spark, tables):
     job.staged = False
     plan = _physical(job.versions)
     assert "ReadSchema: struct<seq:bigint,ts:timestamp,value:binary>" in plan
+
+
+def test_repeats_are_counted_where_deliveries_lie(spark, tables):
+    plan = re.sub(r"#\d+L?", "", _physical(reports.repeat_deliveries(spark, tables)))
+    assert "hashpartitioning(id, subscriber_id," in plan and "hashpartitioning(id, subscriber_id, seq" not in plan

@@ -150,8 +150,10 @@ def partition_balance(spark: SparkSession, tables_dir: str, n: int = 4) -> DataF
 def repeat_deliveries(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """(post, subscriber) pairs delivered more than once."""
     d = _job(spark, tables_dir, n).deliveries
-    return (d.groupBy("id", "subscriber_id")
-            .agg(_count().alias("deliveries"), F.count_distinct("seq").alias("versions"),
+    # Deliveries lie together by version, so these are counted where they lie.
+    return (d.groupBy("id", "subscriber_id", "seq").agg(_count().alias("copies"))
+            .groupBy("id", "subscriber_id")
+            .agg(F.sum("copies").alias("deliveries"), _count().alias("versions"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
             .where(F.col("deliveries") >= 2))
 
