@@ -40,6 +40,20 @@ def test_positions_do_not_depend_on_the_stretch(spark, stretch):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+@pytest.mark.parametrize("block", [1, 3, 128])
+def test_deliveries_are_not_shuffled_by_the_fan_out(spark, block):
+    versions = [(s, at(s), "a") for s in range(10, 20)]
+    entries = [("a", f"s{n}", "x", n, 15 if n % 2 else None, at(n), at(15) if n % 2 else None) for n in range(4)]
+    out = fan_out(spark.createDataFrame(versions, "seq long, ts timestamp, category string"),
+                  spark.createDataFrame(entries, INTERVALS), version_block=block)
+    places = {(seq, f"s{n}"): place for seq in range(10, 20)
+              for place, n in enumerate((n for n in range(4) if seq <= 15 or n % 2 == 0), 1)}
+    assert {(r["seq"], r["subscriber_id"]): r["position"] for r in out.collect()} == places
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    ranked = plan[plan.index("row_number()"):]
+    assert "Exchange" not in ranked[:ranked.index("Generate")]
+
+
 @pytest.mark.parametrize("page", [1, 4, 64])
 def test_profiles_as_of_each_row(spark, page):
     rng = random.Random(page)
