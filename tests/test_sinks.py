@@ -79,3 +79,9 @@ def test_dedup_brings_records_together_by_version(spark):
     kept = sinks.dedup_records(spark.createDataFrame(rows * 2, sinks.RECORD_SCHEMA))
     assert "hashpartitioning(__place" in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, kept.collect())) == rows
+
+
+def test_deliveries_are_joined_with_their_posts_once(spark, data_dir):
+    """What the job returns is read from what it stored for the records, not joined again."""
+    out = core.enrich_posts(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
