@@ -83,3 +83,11 @@ def test_rows_are_shuffled_once_for_profiles(spark):
     assert plan.count("uuid(") == 1
     side = physical[physical.index("Range (") - 600:physical.index("Range (")]
     assert side.count("Exchange hashpartitioning(subscriber_id") == 1
+
+
+def test_versions_take_further_columns_along(spark):
+    versions = [(s, at(s), "a", f"post-{s % 3}", None if s % 2 else s) for s in range(10, 20)]
+    out = fan_out(spark.createDataFrame(versions, "seq long, ts timestamp, category string, id string, mark long"),
+                  spark.createDataFrame([("a", "s", "x", 1, 15, at(1), at(15))], INTERVALS))
+    found = {tuple(r) for r in out.select("seq", "ts", "id", "mark").collect()}
+    assert found == {(s, ts, post, mark) for s, ts, _, post, mark in versions if s <= 15}

@@ -147,7 +147,7 @@ def audience_lists(job: Enrichment) -> DataFrame:
 def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per deliverable version and entry of its category's list at that moment."""
     job = Enrichment.from_tables(spark, tables_dir)
-    versions = job.deliverable_versions.select("seq", "id", *POST_FIELDS)
+    versions = job.deliverable_versions.select("seq", *POST_FIELDS)
     return (temporal.with_versions(job.fanned_out, versions)
             .select("seq", "id", *POST_FIELDS, "subscriber_id", "subscription_category",
                     F.col("position").cast("int").alias("position")))
@@ -156,8 +156,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fanned-out rows with the subscriber's profile as it stood then (raw partition)."""
     job = Enrichment.from_tables(spark, tables_dir)
-    versions = job.deliverable_versions.select("seq", "id")
-    return (temporal.with_versions(job.matched, versions)
+    return (job.matched
             .select("seq", "id", "subscriber_id", "subscription_category",
                     F.col("position").cast("int").alias("position"),
                     "name", "email", "language", "tier", "partition"))

@@ -138,8 +138,7 @@ def dropped_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason = (F.when(F.col("profile_state.deleted"), F.lit("deleted"))
               .when(F.col("last_live_seq") > F.col("seq"), F.lit("not_yet"))
               .otherwise(F.lit("never")))
-    ids = job.deliverable_versions.select("seq", "id")
-    return (lost.join(last_live, "subscriber_id", "left").join(ids, "seq")
+    return (lost.join(last_live, "subscriber_id", "left")
             .select("seq", "id", "subscriber_id", "subscription_category", reason.alias("reason")))
 
 

@@ -55,9 +55,14 @@ def deliveries_per_category_daily(spark: SparkSession, tables_dir: str, n: int =
 
 
 def top_posts_by_reach(spark: SparkSession, tables_dir: str, k: int = 10, n: int = 4) -> DataFrame:
-    """The k posts that reached the most distinct subscribers."""
-    d = _job(spark, tables_dir, n).deliveries
-    per = d.groupBy("id").agg(F.count_distinct("subscriber_id").alias("reach"), _count().alias("deliveries"))
+    """The k posts that reached the most distinct subscribers.
+
+    Deliveries come out of the profile join by subscriber, so a post's subscribers are
+    told apart right there, and only sums per post are brought together.
+    """
+    sent = _job(spark, tables_dir, n).matched.where(F.col("partition").isNotNull())
+    per = (sent.groupBy("subscriber_id", "id").agg(_count().alias("deliveries"))
+           .groupBy("id").agg(_count().alias("reach"), F.sum("deliveries").alias("deliveries")))
     ranked = _ranked(per, k, [F.col("reach").desc(), F.col("deliveries").desc(), F.col("id").asc()])
     return ranked.select("rank", "id", "reach", "deliveries")
 
