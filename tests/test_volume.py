@@ -6,7 +6,9 @@ import pytest
 from builders import raw_rows
 
 from tidings.operators import posts
+from tidings.plans import core
 from tidings.sources.feeds import FEEDS, read_feed
+from tidings.streaming.enrichment import EnrichmentStream
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,13 @@ def test_saved_posts_advance_by_changes_that_hold_copies(spark):
     versions = posts.post_versions(blank[0], state=blank[1], dedupe=True)
     got = posts.advance_posts(stored, changes(new + new), versions)
     assert sorted(map(str, got.collect())) == sorted(map(str, posts.merge_posts(changes(old + new)).collect()))
+
+
+def test_a_watching_stream_finds_all_rejects_and_sends_nothing(spark, tables, tmp_path):
+    watch = EnrichmentStream(spark, {}, str(tmp_path), sends=False)
+    rows = feed_rows(spark, tables)
+    for batch, part in enumerate((rows.where("seq != 2"), rows.where("seq = 2"))):  # one row comes late
+        watch.process(part, batch)
+    found = sorted(map(str, watch.output("rejects").select("feed", "seq", "reason").collect()))
+    assert found == sorted(map(str, core.feed_rejects(spark, tables).select("feed", "seq", "reason").collect())) and len(found) == 2
+    assert not list(tmp_path.glob("batches/*/*/records")) and "text" not in watch.output("deliveries").columns
