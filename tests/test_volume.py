@@ -8,6 +8,7 @@ from builders import raw_rows
 from tidings.operators import posts
 from tidings.plans import core
 from tidings.sources.feeds import FEEDS, read_feed
+from tidings.streaming import topics
 from tidings.streaming.enrichment import EnrichmentStream
 
 
@@ -50,6 +51,14 @@ def test_saved_posts_advance_by_changes_that_hold_copies(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, posts.merge_posts(changes(old + new)).collect()))
 
 
+def test_topic_records_are_stored_without_a_shuffle(spark, tables, monkeypatch):
+    plans, store = {}, topics.materialize
+    monkeypatch.setattr(topics, "materialize", lambda df, name: plans.update({name: exchanges(df)}) or store(df, name))
+    records = feed_rows(spark, tables).withColumnsRenamed({"feed": "topic", "seq": "offset", "ts": "timestamp"})
+    assert topics.enrich_records(records.unionAll(records), topics.Topics("unused:9092")).count() == 2
+    assert plans == {"topic-rows": []}
+
+
 def test_a_watching_stream_finds_all_rejects_and_sends_nothing(spark, tables, tmp_path):
     watch = EnrichmentStream(spark, {}, str(tmp_path), sends=False)
     rows = feed_rows(spark, tables)
