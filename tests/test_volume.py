@@ -6,7 +6,7 @@ import pytest
 from builders import raw_rows
 
 from tidings.operators import posts
-from tidings.plans import core
+from tidings.plans import core, followups, reports
 from tidings.sources.feeds import FEEDS, read_feed
 from tidings.streaming import topics
 from tidings.streaming.enrichment import EnrichmentStream
@@ -37,6 +37,18 @@ def exchanges(df):
     return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
 
 
+def test_reach_is_counted_where_profiles_were_joined(spark, tables):
+    top = reports.top_posts_by_reach(spark, tables)
+    assert [tuple(r) for r in top.collect()] == [(1, "a" * 24, 1, 2)]
+    assert {"subscriber_id"} in exchanges(top) and not any({"subscriber_id", "id"} <= keys for keys in exchanges(top))
+
+
+def test_notices_are_gathered_where_profiles_were_joined(spark, tables):
+    notices = followups.retraction_notices(spark, tables)
+    assert [tuple(r) for r in notices.collect()] == [(9, "a" * 24, "Draft", "s", 6, 1)]
+    assert not any({"subscriber_id", "id"} <= keys for keys in exchanges(notices))
+
+
 def test_saved_posts_advance_by_changes_that_hold_copies(spark):
     def changes(rows):
         return spark.createDataFrame([(s, i, t, x, None, None, None) for s, i, t, x in rows],
