@@ -4,6 +4,7 @@ import re
 
 import pytest
 from builders import raw_rows
+from pyspark.sql import functions as F
 
 from tidings.operators import posts
 from tidings.plans import core, followups, reports
@@ -49,6 +50,10 @@ def test_notices_are_gathered_where_profiles_were_joined(spark, tables):
     assert not any({"subscriber_id", "id"} <= keys for keys in exchanges(notices))
 
 
+def test_caught_up_posts_are_not_joined_with_their_subscribers_again(spark, tables):
+    assert {"join_seq"} not in exchanges(followups.catch_up_deliveries(spark, tables))
+
+
 def test_saved_posts_advance_by_changes_that_hold_copies(spark):
     def changes(rows):
         return spark.createDataFrame([(s, i, t, x, None, None, None) for s, i, t, x in rows],
